@@ -155,3 +155,29 @@ union all select 'unique', 'licitacao_id', (select count(*) from (select licitac
 union all select 'accepted_values', 'orgao_esfera', count(distinct orgao_esfera) filter (where orgao_esfera not in ('Federal','Estadual','Municipal','Não informado')) from staged
 union all select 'accepted_values', 'orgao_poder', count(distinct orgao_poder) filter (where orgao_poder not in ('Executivo','Legislativo','Judiciário','Não informado')) from staged
 """
+
+CHECK_NOT_NULL_SQL = """
+select column_name, failures from (
+select 1 as o, 'licitacao_id' as column_name, count(*) filter (where licitacao_id is null) as failures from staged
+union all select 2, 'numero_controle_pncp', count(*) filter (where numero_controle_pncp is null) from staged
+union all select 3, 'uf', count(*) filter (where uf is null) from staged
+union all select 4, 'orgao_cnpj', count(*) filter (where orgao_cnpj is null) from staged
+union all select 5, 'modalidade_nome', count(*) filter (where modalidade_nome is null) from staged
+union all select 6, 'valor_total_estimado', count(*) filter (where valor_total_estimado is null) from staged)
+order by o
+"""
+
+CHECK_UNIQUE_SQL = """
+select licitacao_id, count(*) as row_count from staged
+where licitacao_id is not null group by licitacao_id having count(*) > 1
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = """
+select 'orgao_esfera' as column_name, orgao_esfera as value, count(*) as row_count from staged
+where orgao_esfera not in ('Federal','Estadual','Municipal','Não informado') group by orgao_esfera
+union all
+select 'orgao_poder', orgao_poder, count(*) from staged
+where orgao_poder not in ('Executivo','Legislativo','Judiciário','Não informado') group by orgao_poder
+"""
+
+QUALITY_REPORT_WITH_STATUS_SQL = "select *, failures = 0 as passed from (" + QUALITY_REPORT_SQL + ")"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from edital.functions.dates import hours_between
 from edital.functions.numbers import ratio, round_half_up, share, sum_money
+from edital.operators.marts import sql_round_sum, sql_share
 from edital.operators.models import as_of_column
 
 AMOUNT = "valor_total_estimado"
@@ -193,3 +194,118 @@ def preview(stored: DataFrame, n: int = 5) -> DataFrame:
     return stored.select("id", "uf", "orgao_razao_social", "modalidade_nome", AMOUNT, "data_encerramento").limit(n)
 
 
+
+
+# Reference SQL (DuckDB) of the reports, over the staged and enriched views
+# (see ``models.over_notice_raw``); reference day 2025-06-30.
+def _sql_ratio4(num: str, den: str) -> str:
+    n = f"(sum(({num})::decimal(38,4)) * 10000)::hugeint"
+    d = f"(sum(({den})::decimal(38,4)) * 10000)::hugeint"
+    return f"(case when {d} > 0 then ((2 * {n} * 10000 + {d}) // (2 * {d}))::double / 10000 end)"
+
+
+MONTHLY_PUBLICATION_TREND_SQL = f"""
+select uf, ano_publicacao, mes_publicacao, count(*) as total_licitacoes,
+    {sql_round_sum('valor_total_estimado')} as valor_total
+from staged group by uf, ano_publicacao, mes_publicacao
+"""
+
+VALUE_BAND_BY_REGION_SQL = f"""
+select regiao, faixa_valor, count(*) as total_licitacoes,
+    {sql_round_sum('valor_total_estimado')} as valor_total
+from enriched group by regiao, faixa_valor
+"""
+
+AWARD_RATIO_BY_MODALITY_SQL = f"""
+select modalidade_id, modalidade_nome, count(*) as awarded_count,
+    {sql_round_sum('valor_total_estimado')} as valor_estimado_total,
+    {sql_round_sum('valor_total_homologado')} as valor_homologado_total,
+    {_sql_ratio4('valor_total_homologado', 'valor_total_estimado')} as award_ratio
+from staged where valor_total_homologado > 0
+group by modalidade_id, modalidade_nome
+"""
+
+SRP_SHARE_BY_STATE_SQL = f"""
+select uf, count(*) as total_licitacoes, count(*) filter (where is_srp) as total_srp,
+    {sql_share('count(*) filter (where is_srp)', 'count(*)', 1)} as pct_srp
+from staged group by uf
+"""
+
+DEADLINE_CALENDAR_SQL = f"""
+select data_encerramento::date as deadline_date, count(*) as total_licitacoes,
+    {sql_round_sum('valor_total_estimado')} as valor_total
+from enriched
+where is_ativa and data_encerramento::date between date '2025-06-30' and date '2025-06-30' + interval 29 day
+group by 1
+"""
+
+TOP_AGENCIES_BY_VALUE_PER_STATE_SQL = """
+with a as (
+    select uf, orgao_cnpj, sum(valor_total_estimado::decimal(38,10)) as v, count(*) as total_licitacoes
+    from staged where uf is not null and orgao_cnpj is not null group by uf, orgao_cnpj),
+r as (select *, row_number() over (partition by uf order by v desc, orgao_cnpj asc) as rank from a)
+select uf, rank::int as rank, orgao_cnpj, round(v, 2)::double as valor_total, total_licitacoes
+from r where rank <= 10
+"""
+
+DISPUTE_MODE_BY_MODALITY_SQL = """
+select modalidade_id, modo_disputa_nome, count(*) as total_licitacoes
+from staged group by modalidade_id, modo_disputa_nome
+"""
+
+LEGAL_BASIS_DISTRIBUTION_SQL = f"""
+select amparo_legal_nome, count(*) as total_licitacoes,
+    {sql_round_sum('valor_total_estimado')} as valor_total
+from staged group by amparo_legal_nome
+"""
+
+MUNICIPALITY_ROLLUP_SQL = f"""
+select 'municipio' as level, uf, municipio, count(*) as total_licitacoes,
+    count(distinct orgao_cnpj) as total_orgaos, {sql_round_sum('valor_total_estimado')} as valor_total
+from staged group by uf, municipio
+union all
+select 'uf', uf, null, count(*), count(distinct orgao_cnpj), {sql_round_sum('valor_total_estimado')}
+from staged group by uf
+union all
+select 'all', null, null, count(*), count(distinct orgao_cnpj), {sql_round_sum('valor_total_estimado')}
+from staged
+"""
+
+COLLECTION_LAG_BY_STATE_SQL = """
+select uf, count(*) as rows,
+    avg((epoch_us(data_coleta) - epoch_us(data_publicacao_pncp)) / 3600000000.0) as mean_lag_hours,
+    max((epoch_us(data_coleta) - epoch_us(data_publicacao_pncp)) / 3600000000.0) as max_lag_hours
+from staged where data_publicacao_pncp is not null and data_coleta is not null
+group by uf
+"""
+
+AGENCY_ACTIVITY_SPAN_SQL = """
+select orgao_cnpj, count(*) as total_licitacoes,
+    min(data_publicacao_pncp) as first_publication, max(data_publicacao_pncp) as last_publication,
+    count(distinct ano_publicacao * 100 + mes_publicacao) as active_months,
+    count(distinct uf) as state_count
+from staged where orgao_cnpj is not null group by orgao_cnpj
+"""
+
+HIGH_VALUE_ACTIVE_WATCHLIST_SQL = """
+select licitacao_id, uf, orgao_razao_social, modalidade_nome, valor_total_estimado,
+    data_encerramento, dias_para_encerramento
+from enriched where is_ativa and is_alto_valor
+order by data_encerramento, licitacao_id
+"""
+
+AGENCY_NAME_VARIANTS_SQL = """
+select orgao_cnpj,
+    count(distinct row(orgao_razao_social, orgao_esfera, orgao_poder, uf, municipio, regiao)) as group_count,
+    count(distinct orgao_razao_social) as name_count,
+    count(distinct municipio) as municipality_count
+from enriched where orgao_cnpj is not null group by orgao_cnpj
+having count(distinct row(orgao_razao_social, orgao_esfera, orgao_poder, uf, municipio, regiao)) > 1
+"""
+
+STATE_NAME_VARIANTS_SQL = """
+select uf, count(distinct uf_nome) + max(case when uf_nome is null then 1 else 0 end) as name_count,
+    count(*) as row_count
+from staged group by uf
+having count(distinct uf_nome) + max(case when uf_nome is null then 1 else 0 end) > 1
+"""
