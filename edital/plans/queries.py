@@ -446,3 +446,27 @@ def stream_quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.read_epochs(spark, good, streams.GOOD_LINES_SCHEMA)
 
 
+
+
+# Models -------------------------------------------------------------------
+
+
+def award_value_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted awarded amounts of awarded notices, held-out rows flagged."""
+    from edital.operators import learning
+
+    return learning.award_value_regression(_staged(spark, tables_dir))
+
+
+def modality_from_object_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Modality predicted from the description, held-out rows flagged."""
+    from edital.operators import learning
+
+    return learning.modality_classifier(_staged(spark, tables_dir))[1]
+
+
+def value_outlier_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each estimate is for its modality, state and description."""
+    from edital.operators import learning
+
+    return learning.value_outlier_scores(_staged(spark, tables_dir))
