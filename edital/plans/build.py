@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edital.operators.marts import MARTS, by_volume
@@ -42,11 +42,16 @@ def mart_path(marts_dir: str, name: str) -> str:
 
 
 def write_marts(spark: SparkSession, marts_dir: str) -> dict[str, int]:
-    """Rebuild each mart from the enriched view, replacing the old table."""
+    """Rebuild each mart from the enriched view, replacing the old table.
+
+    Row counts are observed while writing, so no mart is read back.
+    """
     counts = {}
     for name, (build, _) in MARTS.items():
-        build(spark.table(ENRICHED_VIEW)).write.mode("overwrite").parquet(mart_path(marts_dir, name))
-        counts[name] = spark.read.parquet(mart_path(marts_dir, name)).count()
+        seen = Observation(name)
+        mart = build(spark.table(ENRICHED_VIEW)).observe(seen, F.count(F.lit(1)).alias("rows"))
+        mart.write.mode("overwrite").parquet(mart_path(marts_dir, name))
+        counts[name] = int(seen.get["rows"])
     return counts
 
 
@@ -56,15 +61,22 @@ def read_mart(spark: SparkSession, marts_dir: str, name: str) -> DataFrame:
     return by_volume(spark.read.parquet(mart_path(marts_dir, name)), keys)
 
 
-def build_models(spark: SparkSession, stored: DataFrame, marts_dir: str, as_of: dt.date | str | None = None) -> BuildResult:
+def build_models(
+    spark: SparkSession,
+    stored: DataFrame,
+    marts_dir: str,
+    as_of: dt.date | str | None = None,
+    stored_rows: int | None = None,
+) -> BuildResult:
     """Views, marts and the nine checks, in dependency order.
 
-    The check report is computed once (a single small result), so it can be
-    returned and shown without re-running the checks.
+    Both views have one row per stored row; pass ``stored_rows`` when a load
+    has just counted them. The check report is computed once (nine rows),
+    so it can be returned and shown without re-running the checks.
     """
     day = resolve_as_of(spark, as_of)
     publish_views(spark, stored, day)
-    staged_rows = spark.table(STAGED_VIEW).count()
+    staged_rows = stored_rows if stored_rows is not None else spark.table(STAGED_VIEW).count()
     counts = write_marts(spark, marts_dir)
     rows = [(STAGED_VIEW, "view", staged_rows), (ENRICHED_VIEW, "view", staged_rows)]
     rows += [(name, "table", counts[name]) for name in MARTS]

@@ -35,7 +35,7 @@ from edital.plans.build import ENRICHED_VIEW, STAGED_VIEW, build_models, read_ma
 from edital.plans.pipeline import load_full, load_incremental, load_lines_incremental, load_sample, run_pipeline
 from edital.session import new_folder
 from edital.sources.lines import quarantine_lines, read_notice_lines as lines_to_rows
-from edital.sources.notices import extract_by_state, read_lines, read_source, read_stored, sort_by_id
+from edital.sources.notices import extract_by_state, read_lines, read_source, read_stored, sort_by_id, spread
 from edital.sources.store import NoticeStore
 from edital.streaming import jobs as streams
 
@@ -52,7 +52,7 @@ def as_of(spark: SparkSession) -> dt.date:
 
 
 def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_source(spark, table_path(tables_dir, "notice_source"))
+    return spread(read_source(spark, table_path(tables_dir, "notice_source")), spark.sparkContext.defaultParallelism)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
