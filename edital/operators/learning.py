@@ -28,11 +28,17 @@ def holdout(id_column: str = "licitacao_id", percent: int = 20) -> Column:
     return F.pmod(F.xxhash64(F.col(id_column)), F.lit(100)) < percent
 
 
+def _code(c: str) -> Column:
+    # Category values name one-hot slots, so empty and NULL become "?".
+    value = F.col(c).cast("string")
+    return F.when(value.isNull() | (F.btrim(value) == ""), F.lit("?")).otherwise(value).alias(c)
+
+
 def _prepared(staged: DataFrame) -> DataFrame:
     return staged.select(
         "licitacao_id",
-        "uf",
-        "orgao_esfera",
+        _code("uf"),
+        _code("orgao_esfera"),
         F.coalesce(F.col("modalidade_id").cast("string"), F.lit("?")).alias("modality_code"),
         "modalidade_id",
         "valor_total_estimado",
