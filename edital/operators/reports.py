@@ -196,6 +196,48 @@ def preview(stored: DataFrame, n: int = 5) -> DataFrame:
 
 
 
+
+def award_savings_by_state(staged: DataFrame) -> DataFrame:
+    """Per state, among awarded notices: estimate, award and the saving.
+
+    savings = estimated total - awarded total (exact, half-up to 2 places);
+    pct_savings = 100 x savings / estimated total, half-up to 2 places,
+    NULL when the estimated total is 0 or less.
+    """
+    awarded = staged.where(F.col("valor_total_homologado") > 0)
+    agg = awarded.groupBy("uf").agg(
+        F.count(F.lit(1)).alias("awarded_count"),
+        sum_money(AMOUNT).alias("_est"),
+        sum_money("valor_total_homologado").alias("_hom"),
+    )
+    saving = F.col("_est") - F.col("_hom")
+    pct = F.round(F.try_divide(saving.cast("decimal(24,6)") * F.lit(100), F.when(F.col("_est") > 0, F.col("_est").cast("decimal(24,6)"))), 2)
+    return agg.select(
+        "uf",
+        "awarded_count",
+        round_half_up(F.col("_est"), 2).alias("valor_estimado_total"),
+        round_half_up(F.col("_hom"), 2).alias("valor_homologado_total"),
+        round_half_up(saving, 2).alias("savings"),
+        pct.cast("double").alias("pct_savings"),
+    )
+
+
+def agency_entity_summary(staged: DataFrame, groups: DataFrame) -> DataFrame:
+    """Notices and value per agency entity (tax ids linked by shared names).
+
+    ``groups`` maps orgao_cnpj to group_id (see ``agency_entity_groups``);
+    it has one row per tax id, far fewer than notices, and joins on the tax
+    id. Output: group_id, tax_ids, total_licitacoes, valor_total,
+    state_count.
+    """
+    linked = staged.where(F.col("orgao_cnpj").isNotNull()).join(groups.select("orgao_cnpj", "group_id"), "orgao_cnpj")
+    return linked.groupBy("group_id").agg(
+        F.count_distinct("orgao_cnpj").alias("tax_ids"),
+        _rows(),
+        _total_value(),
+        F.count_distinct("uf").alias("state_count"),
+    )
+
 # Reference SQL (DuckDB) of the reports, over the staged and enriched views
 # (see ``models.over_notice_raw``); reference day 2025-06-30.
 def _sql_ratio4(num: str, den: str) -> str:
@@ -309,3 +351,17 @@ select uf, count(distinct uf_nome) + max(case when uf_nome is null then 1 else 0
 from staged group by uf
 having count(distinct uf_nome) + max(case when uf_nome is null then 1 else 0 end) > 1
 """
+
+AWARD_SAVINGS_BY_STATE_SQL = f"""
+with a as (
+    select uf, count(*) as awarded_count,
+        (sum(valor_total_estimado::decimal(38,4)) * 10000)::hugeint as e,
+        (sum(valor_total_homologado::decimal(38,4)) * 10000)::hugeint as h,
+        {sql_round_sum('valor_total_estimado')} as valor_estimado_total,
+        {sql_round_sum('valor_total_homologado')} as valor_homologado_total
+    from staged where valor_total_homologado > 0 group by uf)
+select uf, awarded_count, valor_estimado_total, valor_homologado_total,
+    (round((e - h)::decimal(38,0) / 10000, 2))::double as savings,
+    case when e > 0 then (sign(e - h) * ((2 * abs(e - h) * 10000 + e) // (2 * e)))::double / 100 end as pct_savings
+from a
+"""

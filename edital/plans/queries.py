@@ -362,6 +362,17 @@ def source_schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.source_schema_validation(_source(spark, tables_dir))
 
 
+def award_savings_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state, estimated against awarded totals of awarded notices."""
+    return reports.award_savings_by_state(_staged(spark, tables_dir))
+
+
+def agency_entity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notices and value per agency entity linked through shared names."""
+    staged = _staged(spark, tables_dir)
+    return reports.agency_entity_summary(staged, entities.agency_entity_groups(staged))
+
+
 # Text, entities and approximations ---------------------------------------
 
 

@@ -115,6 +115,7 @@ CASES = [
     ("watch", lambda raw: reports.high_value_active_watchlist(enrich_notices(stage_notices(raw), "2025-06-30")), reports.HIGH_VALUE_ACTIVE_WATCHLIST_SQL),
     ("agency_variants", lambda raw: reports.agency_name_variants(enrich_notices(stage_notices(raw), "2025-06-30")), reports.AGENCY_NAME_VARIANTS_SQL),
     ("state_variants", lambda raw: reports.state_name_variants(stage_notices(raw)), reports.STATE_NAME_VARIANTS_SQL),
+    ("savings", lambda raw: reports.award_savings_by_state(stage_notices(raw)), reports.AWARD_SAVINGS_BY_STATE_SQL),
 ]
 
 

@@ -134,3 +134,14 @@ def test_distinct_estimate_and_sample(spark, small):
         kept[r["uf"]] += 1
     for uf, n in sizes.items():
         assert abs(kept[uf] - 0.1 * n) <= 4 * math.sqrt(0.1 * 0.9 * n) + 1
+
+
+def test_entity_summary_adds_up(spark, odd):
+    from edital.operators import reports
+
+    staged = _staged(spark, odd)
+    groups = entities.agency_entity_groups(staged)
+    summary = reports.agency_entity_summary(staged, groups).collect()
+    assert sum(r["total_licitacoes"] for r in summary) == staged.where("orgao_cnpj is not null").count()
+    sizes = {r["group_id"]: r["group_size"] for r in groups.collect()}
+    assert all(r["tax_ids"] == sizes[r["group_id"]] for r in summary)
