@@ -93,8 +93,15 @@ class NoticeStore:
         """
         if not self.exists():
             return self.replace(incoming)
-        stored_ids = self.read().select("id").where(F.col("id").isNotNull())
-        new_rows = conform(incoming).join(stored_ids.distinct(), on="id", how="left_anti")
+        rows = conform(incoming)
+        # Only stored ids inside the incoming id range can match. The range
+        # filter reaches the Parquet scan, whose row-group statistics skip
+        # the older parts of a table that grows with increasing ids.
+        low, high = rows.agg(F.min("id"), F.max("id")).first()
+        if low is None:
+            return LoadReport(0, self.count())
+        stored_ids = self.read().select("id").where(F.col("id").between(low, high))
+        new_rows = rows.join(stored_ids.distinct(), on="id", how="left_anti")
         batch = uuid.uuid4().hex
         pending = f"{self.path}/_pending-{batch}"
         seen = Observation("incremental_load")
