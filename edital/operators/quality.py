@@ -101,7 +101,8 @@ def quality_report(
         "check_name", "column_name", F.col("failures").cast("bigint").alias("failures"),
         (F.col("failures") == 0).alias("passed"),
     )
-    return report.orderBy(rank[F.concat_ws(":", "check_name", "column_name")])
+    # Nine rows at most: ordering them in one partition needs no range sampling.
+    return report.coalesce(1).sortWithinPartitions(rank[F.concat_ws(":", "check_name", "column_name")])
 
 
 def source_schema_validation(source: DataFrame) -> DataFrame:
