@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,18 +42,23 @@ def mart_path(marts_dir: str, name: str) -> str:
     return f"{marts_dir.rstrip('/')}/{name}"
 
 
-def write_marts(spark: SparkSession, marts_dir: str) -> dict[str, int]:
-    """Rebuild each mart from the enriched view, replacing the old table.
+def write_mart(spark: SparkSession, marts_dir: str, name: str) -> int:
+    """Rebuild one mart from the enriched view, replacing the old table.
 
-    Row counts are observed while writing, so no mart is read back.
+    The row count is observed while writing, so the mart is not read back.
     """
-    counts = {}
-    for name, (build, _) in MARTS.items():
-        seen = Observation(name)
-        mart = build(spark.table(ENRICHED_VIEW)).observe(seen, F.count(F.lit(1)).alias("rows"))
-        mart.write.mode("overwrite").parquet(mart_path(marts_dir, name))
-        counts[name] = int(seen.get["rows"])
-    return counts
+    build, _ = MARTS[name]
+    seen = Observation(name)
+    mart = build(spark.table(ENRICHED_VIEW)).observe(seen, F.count(F.lit(1)).alias("rows"))
+    mart.write.mode("overwrite").parquet(mart_path(marts_dir, name))
+    return int(seen.get["rows"])
+
+
+def write_marts(spark: SparkSession, marts_dir: str) -> dict[str, int]:
+    """Rebuild every mart; the three independent jobs are submitted together."""
+    with ThreadPoolExecutor(max_workers=len(MARTS)) as pool:
+        futures = {name: pool.submit(write_mart, spark, marts_dir, name) for name in MARTS}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def read_mart(spark: SparkSession, marts_dir: str, name: str) -> DataFrame:
@@ -76,12 +82,19 @@ def build_models(
     """
     day = resolve_as_of(spark, as_of)
     publish_views(spark, stored, day)
-    staged_rows = stored_rows if stored_rows is not None else spark.table(STAGED_VIEW).count()
-    counts = write_marts(spark, marts_dir)
+    report = quality_report(spark.table(STAGED_VIEW))
+    # Marts and checks are independent jobs over the same views; submitting
+    # them together lets Spark overlap their scheduling. The check report
+    # has nine rows, small enough to hold on the driver once computed.
+    with ThreadPoolExecutor(max_workers=len(MARTS) + 2) as pool:
+        marts = {name: pool.submit(write_mart, spark, marts_dir, name) for name in MARTS}
+        checked = pool.submit(report.collect)
+        staged = None if stored_rows is not None else pool.submit(spark.table(STAGED_VIEW).count)
+        counts = {name: future.result() for name, future in marts.items()}
+        check_rows = checked.result()
+        staged_rows = stored_rows if staged is None else staged.result()
     rows = [(STAGED_VIEW, "view", staged_rows), (ENRICHED_VIEW, "view", staged_rows)]
     rows += [(name, "table", counts[name]) for name in MARTS]
     models = spark.createDataFrame(rows, "model string, materialized string, row_count bigint")
-    # Nine rows: small enough to hold on the driver once computed.
-    report = quality_report(spark.table(STAGED_VIEW))
-    checks = spark.createDataFrame(report.collect(), report.schema)
+    checks = spark.createDataFrame(check_rows, report.schema)
     return BuildResult(models, checks)
