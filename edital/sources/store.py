@@ -32,8 +32,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def conform(df: DataFrame) -> DataFrame:
-    """The 28 stored columns, selected by name and cast to their types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+    """The 28 stored columns, selected by name and cast to their types.
+
+    A column the frame lacks is added as NULL.
+    """
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in RAW_SCHEMA.fields
+        ]
+    )
 
 
 @dataclass
@@ -86,14 +95,15 @@ class NoticeStore:
     ) -> LoadReport:
         """Incremental load: append the incoming rows whose id is not stored.
 
-        Stored rows never change; every repeat of a new id is added. If the
-        table does not exist yet this is a full load. ``before_commit`` is
+        Stored rows never change; every repeat of a new id is added; an
+        incoming row without an id cannot be matched and is not added. If
+        the table does not exist yet this is a full load. ``before_commit`` is
         called with the hidden batch folder and its row count before the
         batch is published; raising there abandons the batch unpublished.
         """
         if not self.exists():
             return self.replace(incoming)
-        rows = conform(incoming)
+        rows = conform(incoming).where(F.col("id").isNotNull())
         # Only stored ids inside the incoming id range can match. The range
         # filter reaches the Parquet scan, whose row-group statistics skip
         # the older parts of a table that grows with increasing ids.
