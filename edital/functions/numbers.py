@@ -20,23 +20,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _finite_number(text: Column) -> Column:
+    """The double a plain-number text spells, if finite; otherwise NULL."""
+    value = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
+    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+
+
 def parse_amount(text: Column | str, default: float = 0.0) -> Column:
     """Read an amount from payload text; anything unreadable gives ``default``.
 
     Numbers and numeric strings are read; Brazilian-formatted strings,
     empty text, infinities and NaN are not.
     """
-    text = _col(text)
-    value = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value).otherwise(F.lit(default))
+    return F.coalesce(_finite_number(_col(text)), F.lit(default))
 
 
 def amount_is_readable(text: Column | str) -> Column:
     """True where :func:`parse_amount` reads the text rather than defaulting."""
-    text = _col(text)
-    value = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
-    return F.coalesce(value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), F.lit(False))
+    return _finite_number(_col(text)).isNotNull()
 
 
 def parse_integral(text: Column | str) -> Column:

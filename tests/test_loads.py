@@ -102,3 +102,24 @@ def test_lines_load_appends_good_unseen_ids(spark, odd):
 
 def test_store_paths_are_unique(spark):
     assert new_folder(spark, "x") != new_folder(spark, "x")
+
+
+def test_write_failing_midway_leaves_the_table_unchanged(spark, odd):
+    from pyspark.sql import functions as F
+
+    source = read_source(spark, odd + "/notice_source.parquet")
+    raw = read_stored(spark, odd + "/notice_raw.parquet")
+    reference = _store(spark, raw)
+    load_incremental(spark, source, reference.path)
+    store = _store(spark, raw)
+    cleaned = clean_notices(source)
+    poison_id = max(r["id"] for r in source.collect())
+    # A task fails on one row while the batch is being written.
+    failing = cleaned.withColumn(
+        "uf", F.when(F.col("id") == poison_id, F.raise_error(F.lit("stopped during write"))).otherwise(F.col("uf"))
+    )
+    with pytest.raises(Exception):
+        store.append_new_ids(failing)
+    assert _bag(store.read().collect()) == _bag(raw.collect())
+    store.append_new_ids(cleaned)
+    assert _bag(store.read().collect()) == _bag(reference.read().collect())
