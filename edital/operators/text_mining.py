@@ -46,22 +46,15 @@ def object_term_counts(staged: DataFrame, min_length: int = 3) -> DataFrame:
     return pairs.groupBy("modalidade_id", "term").agg(F.count("licitacao_id").alias("notice_count"))
 
 
-def top_object_terms(staged: DataFrame, k: int = 20, min_length: int = 3, sample_fraction: float = 1.0) -> DataFrame:
-    """The ``k`` description terms found in the most notices.
+def top_object_terms(staged: DataFrame, k: int = 20, min_length: int = 3) -> DataFrame:
+    """The ``k`` description terms found in the most notices, counted exactly.
 
-    With ``sample_fraction`` below 1, counts come from a hash sample of the
-    notices (whole notices, chosen by id) scaled back up, trading a known
-    error for a smaller shuffle on very large inputs; 1.0 counts exactly.
+    Exact counts cost one deduplicating shuffle of (term, notice) pairs plus
+    a map-side combined count per term, and the vocabulary that reaches the
+    final top-k is small, so no sketch is needed to meet an error bound.
     """
-    source = staged
-    scale = 1.0
-    if sample_fraction < 1.0:
-        cut = int(sample_fraction * 1_000_000)
-        source = staged.where(F.pmod(F.xxhash64("licitacao_id"), F.lit(1_000_000)) < cut)
-        scale = 1.0 / sample_fraction
-    pairs = _notice_terms(source, [], min_length)
-    counts = pairs.groupBy("term").agg(F.count("licitacao_id").alias("_n"))
-    counts = counts.select("term", F.round(F.col("_n") * F.lit(scale)).cast("bigint").alias("notice_count"))
+    pairs = _notice_terms(staged, [], min_length)
+    counts = pairs.groupBy("term").agg(F.count("licitacao_id").alias("notice_count"))
     return counts.orderBy(F.col("notice_count").desc(), F.col("term").asc()).limit(k)
 
 
