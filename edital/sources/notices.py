@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 from edital.schemas import LINES_SCHEMA, RAW_SCHEMA, SOURCE_SCHEMA
 
 
+# File formats whose files store their own schema.
+SELF_DESCRIBING = ("parquet", "orc", "avro")
+
+
 class SchemaMismatch(ValueError):
     """A table's columns or types differ from its declared schema."""
 
@@ -30,14 +34,18 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table with its declared schema after checking the stored one.
+    """Read a table and check that it carries exactly its declared schema.
 
-    The check reads only file metadata; the data read then uses the declared
-    schema, so no type inference happens.
+    The stored schema comes from file metadata (one footer for Parquet);
+    when it matches the declared names and types in order, the scan is the
+    declared table. Files are listed once. Formats that carry no schema
+    (JSON, CSV) are read with the declared schema instead of inferring one.
     """
-    found = spark.read.format(fmt).load(path).schema
-    check_schema(found, schema, what)
-    return spark.read.format(fmt).schema(schema).load(path)
+    if fmt not in SELF_DESCRIBING:
+        return spark.read.format(fmt).schema(schema).load(path)
+    df = spark.read.format(fmt).load(path)
+    check_schema(df.schema, schema, what)
+    return df
 
 
 def read_source(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
