@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from edital.functions.text import terms
 
-HASH_WIDTH = 1 << 12
+HASH_WIDTH = 1 << 10
 
 
 def holdout(id_column: str = "licitacao_id", percent: int = 20) -> Column:
