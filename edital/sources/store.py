@@ -115,11 +115,19 @@ class NoticeStore:
         batch = uuid.uuid4().hex
         pending = f"{self.path}/_pending-{batch}"
         seen = Observation("incremental_load")
-        new_rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(pending)
+        fs, src = _fs(self.spark, pending)
+        try:
+            new_rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(pending)
+        except Exception:
+            # The hidden batch folder was made by this call; drop what it holds.
+            fs.delete(src, True)
+            raise
         written = int(seen.get["rows"])
+        if written == 0:
+            fs.delete(src, True)
+            return LoadReport(0, self.count())
         if before_commit is not None:
             before_commit(pending, written)
-        fs, src = _fs(self.spark, pending)
         _, dst = _fs(self.spark, f"{self.path}/append-{batch}")
         if not fs.rename(src, dst):
             raise RuntimeError(f"could not publish batch {pending}")

@@ -123,3 +123,15 @@ def test_write_failing_midway_leaves_the_table_unchanged(spark, odd):
     assert _bag(store.read().collect()) == _bag(raw.collect())
     store.append_new_ids(cleaned)
     assert _bag(store.read().collect()) == _bag(reference.read().collect())
+
+
+def test_rerun_with_nothing_new_publishes_nothing(spark, odd):
+    import os
+
+    source = read_source(spark, odd + "/notice_source.parquet")
+    store = _store(spark, read_stored(spark, odd + "/notice_raw.parquet"))
+    load_incremental(spark, source, store.path)
+    before = sorted(os.listdir(store.path.replace("file:", "")))
+    report = load_incremental(spark, source, store.path)
+    assert report.rows_written == 0
+    assert sorted(os.listdir(store.path.replace("file:", ""))) == before
