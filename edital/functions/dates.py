@@ -32,7 +32,10 @@ def parse_iso_timestamp(text: Column | str) -> Column:
     clock = F.regexp_extract(text, ISO_DATE_TIME, 2)
     clock = F.when(clock == "", F.lit("00:00:00")).otherwise(F.regexp_replace(clock, ",", "."))
     local = F.concat(day, F.lit(" "), clock)
-    return F.when(text.rlike(ISO_DATE_TIME), local.try_cast("timestamp_ntz"))
+    # Year 0000 parses in Spark's proleptic calendar but is no real date
+    # and cannot be held by most client libraries, so it reads as NULL.
+    valid = text.rlike(ISO_DATE_TIME) & ~text.startswith("0000")
+    return F.when(valid, local.try_cast("timestamp_ntz"))
 
 
 def timestamp_is_readable(text: Column | str) -> Column:
