@@ -46,7 +46,8 @@ def timestamp_is_readable(text: Column | str) -> Column:
 def parse_export_timestamp(text: Column | str) -> Column:
     """Collection time of an export line, in either export format, else NULL."""
     text = _col(text)
-    return F.when(text.rlike(EXPORT_TIMESTAMP), F.replace(text, F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz"))
+    valid = text.rlike(EXPORT_TIMESTAMP) & ~text.startswith("0000")
+    return F.when(valid, F.replace(text, F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz"))
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
