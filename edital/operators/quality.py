@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edital.functions.codes import BRANCH_LABELS, SPHERE_LABELS, STATE_CODES
+from edital.functions.json_text import is_json_object
 from edital.functions.text import strip_payload
 
 # Columns the staged-notice contract declares required.
@@ -115,13 +116,8 @@ def source_schema_validation(source: DataFrame) -> DataFrame:
     """
     text = F.col("dados_json")
     blank = text.isNull() | (F.btrim(text, F.lit(" \t\r\n")) == "")
-    wrapped = F.from_json(
-        F.concat(F.lit('{"v":'), text, F.lit("}")),
-        "v string, _corrupt_record string",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"},
-    )
     keys = F.json_object_keys(text)
-    is_object = keys.isNotNull() & wrapped.getField("_corrupt_record").isNull() & wrapped.getField("v").isNotNull()
+    is_object = is_json_object(text)
     parsed = F.from_json(text, "numeroControlePNCP string, orgaoEntidade struct<cnpj: string>")
     flags = {
         "payload_missing": blank | (is_object & (F.size(keys) == 0)),
