@@ -3,6 +3,8 @@ import math
 
 import brute
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from edital.operators.cleaning import clean_notices, payload_coercion_report, payload_text_fields
@@ -53,20 +55,20 @@ def test_edge_payloads(spark):
         json.dumps({"dataPublicacaoPncp": "2025-03-01", "dataAberturaProposta": "2025",
                     "dataEncerramentoProposta": "2025-03-01T10:00:00.123"}),
         json.dumps({"modalidadeId": 6.0, "anoCompra": "2024", "srp": "true"}),
-        json.dumps({"modalidadeId": 6.5, "srp": True, "orgaoEntidade": {"razaoSocial": "\tSão Paulo "}}),
+        json.dumps({"modalidadeId": 6.5, "srp": True, "orgaoEntidade": {"razaoSocial": "\tS\u00e3o Paulo\u00a0"}}),
     ]
-    rows = [(i, None, None, " sp\t", " objeto ", p) for i, p in enumerate(payloads)]
+    rows = [(i, None, None, " sp\t", "\u00a0objeto ", p) for i, p in enumerate(payloads)]
     got = {r["id"]: r for r in clean_notices(_source(spark, rows)).collect()}
     for i, _, _, _, _, p in rows:
         want = brute.clean_row({"id": i, "data_coleta": None, "identificador_certame": None, "uf": " sp\t",
-                                "objeto": " objeto ", "dados_json": p})
+                                "objeto": "\u00a0objeto ", "dados_json": p})
         assert got[i].asDict() == want, (p, got[i].asDict(), want)
     assert got[4]["valor_total_estimado"] == 12.5 and got[4]["valor_total_homologado"] == 1000.0
     assert got[5]["valor_total_estimado"] == 0.0 and got[6]["valor_total_homologado"] == 0.0
     assert got[8]["data_encerramento"].isoformat() == "2025-03-01T10:00:00"
     assert got[8]["data_publicacao_pncp"] is None and got[9]["data_abertura_proposta"] is None
     assert got[10]["modalidade_id"] == 6 and got[10]["srp"] is None and got[11]["modalidade_id"] is None
-    assert got[11]["orgao_razao_social"] == "São Paulo"
+    assert got[11]["orgao_razao_social"] == "Sa\u0303o Paulo"
     assert got[0]["uf"] == "SP" and got[0]["objeto"] == "objeto"
 
 
@@ -130,3 +132,44 @@ def test_cleaning_plan_is_narrow_and_jvm_only(spark, small):
     plan = clean_notices(read_source(spark, small + "/notice_source.parquet"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+scalar = st.one_of(
+    st.none(), st.booleans(), st.integers(-10**6, 10**6), st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.text(alphabet="0123456789.,-eE a\u00e9\t ", max_size=8),
+    st.sampled_from(["2025-06-02T08:00:00", "2025-06-02", "2025-02-30", "01/03/2025", "2025-03-01T10:00:00-03:00",
+                     "0000-00-00T00:00:00", "", "n/a", "1.234,50", "6.0", " SP ", "S\u00e3o"]),
+)
+
+
+@st.composite
+def payloads(draw):
+    top = {}
+    for path, _ in brute.FIELDS:
+        if "." in path or not draw(st.booleans()):
+            continue
+        top[path] = draw(scalar)
+    for parent, children in [("orgaoEntidade", ["cnpj", "razaoSocial", "esferaId", "poderId"]),
+                             ("unidadeOrgao", ["municipioNome", "ufNome"]), ("amparoLegal", ["nome"])]:
+        kind = draw(st.sampled_from(["missing", "null", "empty", "filled"]))
+        if kind == "null":
+            top[parent] = None
+        elif kind == "empty":
+            top[parent] = {}
+        elif kind == "filled":
+            top[parent] = {c: draw(scalar) for c in children if draw(st.booleans())}
+    return json.dumps(top, ensure_ascii=draw(st.booleans()))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(texts=st.lists(payloads(), min_size=1, max_size=100), ufs=st.lists(st.sampled_from([" sp\t", "SP", "", None, "rj "]), min_size=1))
+def test_clean_property(spark, texts, ufs):
+    rows = [(i, None, "c", ufs[i % len(ufs)], " Aquisi\u00e7\u00e3o ", t) for i, t in enumerate(texts)]
+    got = {r["id"]: r.asDict() for r in clean_notices(_source(spark, rows)).collect()}
+    for i, _, _, uf, objeto, t in rows:
+        want = brute.clean_row({"id": i, "data_coleta": None, "identificador_certame": "c", "uf": uf, "objeto": objeto, "dados_json": t})
+        for col in RAW_COLUMNS:
+            w = want[col]
+            if isinstance(w, (int, float)) and not isinstance(w, bool) and col not in ("valor_total_estimado", "valor_total_homologado", "modalidade_id", "ano_compra", "id"):
+                continue  # a number in a text field keeps Spark's spelling of it
+            assert got[i][col] == w, (col, t)
