@@ -95,7 +95,14 @@ def payload_text_fields(source: DataFrame) -> DataFrame:
     out_type = T.StructType([T.StructField(name, T.StringType()) for _, name in fields])
 
     def make_udf():
-        def as_text(value):
+        def lookup(obj, path):
+            if "." in path:
+                parent, child = path.split(".", 1)
+                holder = obj.get(parent)
+                return holder.get(child) if isinstance(holder, dict) else None
+            return obj.get(path)
+
+        def as_text(value, plain):
             if value is None:
                 return None
             if value is True:
@@ -104,28 +111,28 @@ def payload_text_fields(source: DataFrame) -> DataFrame:
                 return "false"
             if isinstance(value, str):
                 return value
-            return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+            # An object or array leaf: written compactly from an ordinary parse.
+            return json.dumps(plain, ensure_ascii=False, separators=(",", ":"))
 
         def read(payloads: pd.Series) -> pd.DataFrame:
             rows = []
             for text in payloads:
-                obj = None
+                verbatim = None
                 if isinstance(text, str) and text.strip():
                     try:
-                        obj = json.loads(text, parse_float=str, parse_int=str, parse_constant=str)
+                        verbatim = json.loads(text, parse_float=str, parse_int=str, parse_constant=str)
                     except ValueError:
-                        obj = None
-                if not isinstance(obj, dict):
-                    obj = {}
+                        verbatim = None
+                if not isinstance(verbatim, dict):
+                    rows.append([None] * len(fields))
+                    continue
+                plain = None
                 row = []
                 for path, _ in fields:
-                    if "." in path:
-                        parent, child = path.split(".", 1)
-                        holder = obj.get(parent)
-                        value = holder.get(child) if isinstance(holder, dict) else None
-                    else:
-                        value = obj.get(path)
-                    row.append(as_text(value))
+                    value = lookup(verbatim, path)
+                    if isinstance(value, (dict, list)) and plain is None:
+                        plain = json.loads(text)
+                    row.append(as_text(value, lookup(plain, path) if plain is not None else None))
                 rows.append(row)
             return pd.DataFrame(rows, columns=[name for _, name in fields])
 

@@ -173,3 +173,11 @@ def test_clean_property(spark, texts, ufs):
             if isinstance(w, (int, float)) and not isinstance(w, bool) and col not in ("valor_total_estimado", "valor_total_homologado", "modalidade_id", "ano_compra", "id"):
                 continue  # a number in a text field keeps Spark's spelling of it
             assert got[i][col] == w, (col, t)
+
+
+def test_payload_text_of_nested_leaf_keeps_numbers(spark):
+    # Made-up payload whose leaf is an object.
+    rows = [(1, None, None, None, None, '{"processo": {"n": 1.50, "k": [1, 2]}, "valorTotalEstimado": 1.50}')]
+    row = payload_text_fields(_source(spark, rows)).first()
+    assert row["valor_total_estimado"] == "1.50"
+    assert json.loads(row["processo"]) == {"n": 1.5, "k": [1, 2]}
