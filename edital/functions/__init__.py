@@ -2,6 +2,7 @@
 
 from edital.functions.codes import decode, region_of, value_band
 from edital.functions.dates import hours_between, parse_export_timestamp, parse_iso_timestamp
+from edital.functions.json_text import is_json, is_json_object
 from edital.functions.numbers import mean_money, parse_amount, parse_integral, ratio, round_half_up, share, sum_money
 from edital.functions.text import fold, name_key, nfd, strip_payload, terms, trim_staging
 
@@ -9,6 +10,8 @@ __all__ = [
     "decode",
     "fold",
     "hours_between",
+    "is_json",
+    "is_json_object",
     "mean_money",
     "name_key",
     "nfd",

@@ -299,66 +299,82 @@ def ask_marts_question(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_publication_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notices and estimated value per state and publication month."""
     return reports.monthly_publication_trend(_staged(spark, tables_dir))
 
 
 def value_band_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notices and estimated value per region and value band."""
     return reports.value_band_by_region(_enriched(spark, tables_dir))
 
 
 def award_ratio_by_modality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Awarded against estimated totals of awarded notices, per modality."""
     return reports.award_ratio_by_modality(_staged(spark, tables_dir))
 
 
 def srp_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of price-registration notices per state."""
     return reports.srp_share_by_state(_staged(spark, tables_dir))
 
 
 def deadline_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active notices closing on each of the next 30 days, with their value."""
     return reports.deadline_calendar(_enriched(spark, tables_dir), as_of(spark))
 
 
 def top_agencies_by_value_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten agencies with the largest estimated value in each state."""
     return reports.top_agencies_by_value_per_state(_staged(spark, tables_dir))
 
 
 def dispute_mode_by_modality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notices per modality and dispute mode."""
     return reports.dispute_mode_by_modality(_staged(spark, tables_dir))
 
 
 def legal_basis_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notices and estimated value per legal basis cited."""
     return reports.legal_basis_distribution(_staged(spark, tables_dir))
 
 
 def municipality_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notices, agencies and value per municipality, state subtotal and grand total."""
     return reports.municipality_rollup(_staged(spark, tables_dir))
 
 
 def collection_lag_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, mean and largest hours from publication to collection, per state."""
     return reports.collection_lag_by_state(_staged(spark, tables_dir))
 
 
 def agency_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agency tax id: volume, publication span, active months, states served."""
     return reports.agency_activity_span(_staged(spark, tables_dir))
 
 
 def high_value_active_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open high-value notices, soonest deadline first."""
     return reports.high_value_active_watchlist(_enriched(spark, tables_dir))
 
 
 def agency_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax ids split into several agency-mart rows by names, places or codes."""
     return reports.agency_name_variants(_enriched(spark, tables_dir))
 
 
 def state_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State codes carried with more than one state name."""
     return reports.state_name_variants(_staged(spark, tables_dir))
 
 
 def payload_coercion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per amount and date field: values present, and values cleaning replaced."""
     return coercion_report(_source(spark, tables_dir))
 
 
 def source_schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collected rows failing each rule of the source contract."""
     return quality.source_schema_validation(_source(spark, tables_dir))
 
 
@@ -377,39 +393,48 @@ def agency_entity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_match_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notices whose description mentions a watched keyword (accents and case ignored)."""
     words = [w.strip() for w in spark.conf.get("spark.edital.keywords", DEFAULT_KEYWORDS).split(",") if w.strip()]
     return text_mining.keyword_match_notices(_staged(spark, tables_dir), words)
 
 
 def object_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per modality and description term, the notices mentioning the term."""
     return text_mining.object_term_counts(_staged(spark, tables_dir))
 
 
 def approx_top_object_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty description terms found in the most notices."""
     return text_mining.top_object_terms(_staged(spark, tables_dir), k=20)
 
 
 def near_duplicate_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notices of one agency whose descriptions are nearly the same."""
     return text_mining.near_duplicate_objects(_staged(spark, tables_dir))
 
 
 def agency_entity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax ids grouped into entities linked by shared agency names."""
     return entities.agency_entity_groups(_staged(spark, tables_dir))
 
 
 def approx_distinct_agencies_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and an estimate of distinct agencies per state."""
     return approx.approx_distinct_agencies_by_state(_staged(spark, tables_dir))
 
 
 def approx_value_quantiles_by_modality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of the estimate per modality."""
     return approx.approx_value_quantiles_by_modality(_staged(spark, tables_dir))
 
 
 def approx_collection_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of collection lag per state."""
     return approx.approx_collection_lag_quantiles(_staged(spark, tables_dir))
 
 
 def stratified_sample_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Bernoulli sample of notices, the same fraction in every state."""
     fraction = float(spark.conf.get("spark.edital.sampleFraction", "0.1"))
     return approx.stratified_sample_by_state(_staged(spark, tables_dir), fraction)
 
