@@ -457,7 +457,7 @@ def stream_state_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running collected-row counts per cleaned state, drained."""
     sink = new_folder(spark, "stream-sink")
     _drain(streams.stream_state_counts(spark, table_path(tables_dir, "notice_source*"), sink, new_folder(spark, "stream-ckpt")))
-    return spark.read.parquet(sink)
+    return streams.read_state_counts(spark, sink)
 
 
 def stream_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -471,7 +471,7 @@ def stream_daily_publications_watermark(spark: SparkSession, tables_dir: str) ->
     """Notices per publication day with a lateness cut-off, drained."""
     sink = new_folder(spark, "stream-sink")
     _drain(streams.stream_daily_publications(spark, table_path(tables_dir, "notice_source*"), sink, new_folder(spark, "stream-ckpt")))
-    return spark.read.parquet(sink)
+    return streams.read_daily_publications(spark, sink)
 
 
 def stream_quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,3 +59,16 @@ def test_ask_sees_only_the_marts(spark, odd):
         ask_marts(spark, folder, "select * from caller_private_view").collect()
     params = ask_marts(spark, folder, "select count(*) as n from mart_por_uf where total_licitacoes >= :m", {"m": 1}).first()
     assert params["n"] == len(read_mart(spark, folder, "mart_por_uf").collect())
+
+
+def test_empty_source_gives_empty_tables_and_passing_checks(spark):
+    from edital.schemas import SOURCE_SCHEMA
+
+    empty = spark.createDataFrame([], SOURCE_SCHEMA)
+    store, folder = new_folder(spark, "test-store"), new_folder(spark, "test-marts")
+    result = run_pipeline(spark, empty, store, folder, "full", "2025-06-30")
+    assert result.load.rows_stored == 0
+    assert all(r["passed"] for r in result.build.checks.collect())
+    for name in marts.MARTS:
+        mart = read_mart(spark, folder, name)
+        assert mart.count() == 0 and len(mart.columns) >= 10
