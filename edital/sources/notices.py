@@ -125,3 +125,7 @@ def extract_first_n(source: DataFrame, n: int = 500) -> DataFrame:
 def sort_by_id(source: DataFrame) -> DataFrame:
     """Rows in ascending id order, for callers that ask for an ordered extract."""
     return source.orderBy(F.col("id").asc_nulls_last())
+
+
+# Reference SQL (DuckDB) of the ordered source read.
+SOURCE_BY_ID_SQL = "select id, data_coleta, identificador_certame, uf, objeto, dados_json from notice_source order by id"

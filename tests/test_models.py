@@ -3,12 +3,15 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from edital.operators import marts, models, quality, reports, versions
 from edital.operators.cleaning import clean_notices
 from edital.operators.models import enrich_notices, stage_notices
+from edital.functions.text import strip_payload
 from edital.schemas import SOURCE_SCHEMA
-from edital.sources.notices import read_source, read_stored
+from edital.sources.notices import SOURCE_BY_ID_SQL, read_source, read_stored
+from edital.streaming.jobs import STATE_COUNTS_SQL
 
 # Six made-up notices with results worked out by hand (reference day 2025-06-15).
 GOLDEN = [
@@ -138,6 +141,20 @@ def test_new_ids_match_reference_sql(spark, odd, duck):
     assert _rows(got.collect()) == _rows(duck.execute(versions.NEW_IDS_SQL).fetchall())
 
 
+def test_version_reports_match_reference_sql(spark, odd, duck):
+    source = read_source(spark, odd + "/notice_source.parquet")
+    stored = read_stored(spark, odd + "/notice_raw.parquet")
+    cleaned = clean_notices(source)
+    pairs = [
+        (versions.duplicate_collection_report(cleaned), versions.DUPLICATE_COLLECTIONS_SQL),
+        (versions.status_changes(stored, cleaned), versions.STATUS_CHANGES_SQL),
+        (source, SOURCE_BY_ID_SQL),
+        (source.groupBy(strip_payload(F.upper("uf")).alias("uf")).count(), STATE_COUNTS_SQL),
+    ]
+    for df, sql in pairs:
+        assert _rows(df.collect()) == _rows(duck.execute(sql).fetchall())
+
+
 def test_results_do_not_depend_on_partitioning(spark, small):
     raw = read_stored(spark, small + "/notice_raw.parquet")
     one = marts.mart_by_agency(enrich_notices(stage_notices(raw.coalesce(1)), "2025-06-30")).collect()
