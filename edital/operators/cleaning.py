@@ -166,3 +166,40 @@ def payload_coercion_report(source: DataFrame) -> DataFrame:
     totals = source.agg(*aggs)
     stack = ", ".join(f"'{key}', `{key}__present`, `{key}__coerced`" for key, _ in checked)
     return totals.selectExpr(f"stack({len(checked)}, {stack}) as (field, present_rows, coerced_rows)")
+
+
+def _coercion_sql() -> str:
+    amounts = ["valorTotalEstimado", "valorTotalHomologado"]
+    dates = ["dataPublicacaoPncp", "dataAberturaProposta", "dataEncerramentoProposta"]
+    number = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    iso = (
+        r"([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]{1,9})?)?)"
+        r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?"
+    )
+    parts = []
+    for key in amounts + dates:
+        parts.append(f"select '{key}' as field, {'true' if key in amounts else 'false'} as is_amount, json_extract(j, '$.{key}') as v from p")
+    text = "(v->>'$')"
+    readable_amount = (
+        f"(json_type(v) in ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') and isfinite(try_cast(v as double)))"
+        f" or (json_type(v) = 'VARCHAR' and regexp_full_match({text}, '{number}') and isfinite(try_cast({text} as double)))"
+    )
+    stamp = (
+        f"try_cast(regexp_extract({text}, '^{iso}$', 1) || ' ' || "
+        f"coalesce(nullif(replace(regexp_extract({text}, '^{iso}$', 2), ',', '.'), ''), '00:00:00') as timestamp)"
+    )
+    readable_date = (
+        f"json_type(v) = 'VARCHAR' and regexp_full_match({text}, '{iso}') and not starts_with({text}, '0000') and {stamp} is not null"
+    )
+    present = "(v is not null and json_type(v) <> 'NULL')"
+    return (
+        "with p as (select case when json_valid(dados_json) then dados_json::json end as j from notice_source), f as ("
+        + " union all ".join(parts)
+        + f") select field, count(*) filter (where {present}) as present_rows,"
+        + f" count(*) filter (where {present} and not coalesce(case when is_amount then {readable_amount} else {readable_date} end, false)) as coerced_rows"
+        + " from f group by field"
+    )
+
+
+# Reference SQL (DuckDB) of the payload coercion report over notice_source.
+PAYLOAD_COERCION_SQL = _coercion_sql()

@@ -181,3 +181,14 @@ def test_payload_text_of_nested_leaf_keeps_numbers(spark):
     row = payload_text_fields(_source(spark, rows)).first()
     assert row["valor_total_estimado"] == "1.50"
     assert json.loads(row["processo"]) == {"n": 1.5, "k": [1, 2]}
+
+
+def test_coercion_report_matches_reference_sql(spark, small):
+    import duckdb
+
+    from edital.operators.cleaning import PAYLOAD_COERCION_SQL
+
+    con = duckdb.connect()
+    con.execute(f"create view notice_source as select * from read_parquet('{small}/notice_source.parquet')")
+    got = sorted(tuple(r) for r in payload_coercion_report(read_source(spark, small + "/notice_source.parquet")).collect())
+    assert got == sorted(con.execute(PAYLOAD_COERCION_SQL).fetchall())
