@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from edital.functions.codes import BRANCH_LABELS, SPHERE_LABELS, STATE_CODES
 from edital.functions.json_text import is_json_object
-from edital.functions.text import strip_payload
+from edital.functions.text import PAYLOAD_WHITESPACE, strip_payload
 
 # Columns the staged-notice contract declares required.
 REQUIRED_COLUMNS = [
@@ -178,3 +178,34 @@ where orgao_poder not in ('Executivo','Legislativo','Judiciário','Não informad
 """
 
 QUALITY_REPORT_WITH_STATUS_SQL = "select *, failures = 0 as passed from (" + QUALITY_REPORT_SQL + ")"
+
+
+def _source_validation_sql() -> str:
+    ws = "||".join(f"chr({ord(c)})" for c in PAYLOAD_WHITESPACE)
+    codes = ", ".join(f"'{c}'" for c in STATE_CODES)
+    return f"""
+with r as (
+    select id, uf, dados_json,
+        dados_json is null or trim(dados_json, ' '||chr(9)||chr(10)||chr(13)) = '' as blank,
+        case when json_valid(dados_json) and json_type(dados_json::json) = 'OBJECT' then dados_json::json end as j
+    from notice_source),
+f as (
+    select *,
+        count(*) over (partition by id) as id_rows,
+        blank or (j is not null and len(json_keys(j)) = 0) as payload_missing,
+        not blank and j is null as payload_not_object,
+        coalesce(trim(upper(uf), {ws}) not in ({codes}), true) as state_unknown,
+        (j->>'$.numeroControlePNCP') is null as control_number_missing,
+        not coalesce(regexp_full_match(j->>'$.orgaoEntidade.cnpj', '[0-9]{{14}}'), false) as tax_id_malformed
+    from r)
+select 'payload_missing' as rule, count(*) filter (where payload_missing) as failing_rows from f
+union all select 'payload_not_object', count(*) filter (where payload_not_object) from f
+union all select 'id_repeated', count(*) filter (where id_rows > 1) from f
+union all select 'state_unknown', count(*) filter (where state_unknown) from f
+union all select 'control_number_missing', count(*) filter (where control_number_missing) from f
+union all select 'tax_id_malformed', count(*) filter (where tax_id_malformed) from f
+"""
+
+
+# Reference SQL (DuckDB) of the source-contract validation over notice_source.
+SOURCE_VALIDATION_SQL = _source_validation_sql()

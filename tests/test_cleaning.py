@@ -2,12 +2,13 @@ import json
 import math
 
 import brute
+import duckdb
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from edital.operators.cleaning import clean_notices, payload_coercion_report, payload_text_fields
+from edital.operators.cleaning import PAYLOAD_COERCION_SQL, clean_notices, payload_coercion_report, payload_text_fields
 from edital.schemas import RAW_COLUMNS, SOURCE_SCHEMA
 from edital.sources.notices import SchemaMismatch, read_source
 
@@ -184,10 +185,6 @@ def test_payload_text_of_nested_leaf_keeps_numbers(spark):
 
 
 def test_coercion_report_matches_reference_sql(spark, small):
-    import duckdb
-
-    from edital.operators.cleaning import PAYLOAD_COERCION_SQL
-
     con = duckdb.connect()
     con.execute(f"create view notice_source as select * from read_parquet('{small}/notice_source.parquet')")
     got = sorted(tuple(r) for r in payload_coercion_report(read_source(spark, small + "/notice_source.parquet")).collect())

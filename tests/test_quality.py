@@ -1,4 +1,5 @@
 import brute
+import duckdb
 
 from edital.functions.codes import STATE_CODES
 from edital.operators import quality
@@ -57,3 +58,10 @@ def test_source_validation_matches_row_rules(spark, odd):
         cnpj = brute.get_path(obj, "orgaoEntidade.cnpj")
         want["tax_id_malformed"] += not (isinstance(cnpj, str) and len(cnpj) == 14 and cnpj.isascii() and cnpj.isdigit())
     assert got == want
+
+
+def test_source_validation_matches_reference_sql(spark, small):
+    con = duckdb.connect()
+    con.execute(f"create view notice_source as select * from read_parquet('{small}/notice_source.parquet')")
+    got = sorted(tuple(r) for r in quality.source_schema_validation(read_source(spark, small + "/notice_source.parquet")).collect())
+    assert got == sorted(con.execute(quality.SOURCE_VALIDATION_SQL).fetchall())
