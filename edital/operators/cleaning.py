@@ -168,35 +168,52 @@ def payload_coercion_report(source: DataFrame) -> DataFrame:
     return totals.selectExpr(f"stack({len(checked)}, {stack}) as (field, present_rows, coerced_rows)")
 
 
-def _coercion_sql() -> str:
-    amounts = ["valorTotalEstimado", "valorTotalHomologado"]
-    dates = ["dataPublicacaoPncp", "dataAberturaProposta", "dataEncerramentoProposta"]
-    number = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    iso = (
-        r"([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]{1,9})?)?)"
-        r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?"
-    )
-    parts = []
-    for key in amounts + dates:
-        parts.append(f"select '{key}' as field, {'true' if key in amounts else 'false'} as is_amount, json_extract(j, '$.{key}') as v from p")
-    text = "(v->>'$')"
-    readable_amount = (
-        f"(json_type(v) in ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') and isfinite(try_cast(v as double)))"
-        f" or (json_type(v) = 'VARCHAR' and regexp_full_match({text}, '{number}') and isfinite(try_cast({text} as double)))"
+# DuckDB fragments stating the amount and date reading rules, for the
+# reference SQL below; ``v`` is a JSON value.
+_SQL_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_SQL_ISO = (
+    r"([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]{1,9})?)?)"
+    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?"
+)
+
+
+def sql_amount_readable(v: str) -> str:
+    text = f"({v}->>'$')"
+    return (
+        f"((json_type({v}) in ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') and isfinite(try_cast({v} as double)))"
+        f" or (json_type({v}) = 'VARCHAR' and regexp_full_match({text}, '{_SQL_NUMBER}') and isfinite(try_cast({text} as double))))"
     )
+
+
+def sql_amount_value(v: str) -> str:
+    text = f"({v}->>'$')"
+    value = f"(case when json_type({v}) = 'VARCHAR' then try_cast({text} as double) else try_cast({v} as double) end)"
+    return f"(case when coalesce({sql_amount_readable(v)}, false) then {value} else 0.0 end)"
+
+
+def sql_date_readable(v: str) -> str:
+    text = f"({v}->>'$')"
     stamp = (
-        f"try_cast(regexp_extract({text}, '^{iso}$', 1) || ' ' || "
-        f"coalesce(nullif(replace(regexp_extract({text}, '^{iso}$', 2), ',', '.'), ''), '00:00:00') as timestamp)"
-    )
-    readable_date = (
-        f"json_type(v) = 'VARCHAR' and regexp_full_match({text}, '{iso}') and not starts_with({text}, '0000') and {stamp} is not null"
+        f"try_cast(regexp_extract({text}, '^{_SQL_ISO}$', 1) || ' ' || "
+        f"coalesce(nullif(replace(regexp_extract({text}, '^{_SQL_ISO}$', 2), ',', '.'), ''), '00:00:00') as timestamp)"
     )
+    return f"(json_type({v}) = 'VARCHAR' and regexp_full_match({text}, '{_SQL_ISO}') and not starts_with({text}, '0000') and {stamp} is not null)"
+
+
+def _coercion_sql() -> str:
+    amounts = ["valorTotalEstimado", "valorTotalHomologado"]
+    dates = ["dataPublicacaoPncp", "dataAberturaProposta", "dataEncerramentoProposta"]
+    parts = [
+        f"select '{key}' as field, {'true' if key in amounts else 'false'} as is_amount, json_extract(j, '$.{key}') as v from p"
+        for key in amounts + dates
+    ]
     present = "(v is not null and json_type(v) <> 'NULL')"
+    readable = f"case when is_amount then {sql_amount_readable('v')} else {sql_date_readable('v')} end"
     return (
         "with p as (select case when json_valid(dados_json) then dados_json::json end as j from notice_source), f as ("
         + " union all ".join(parts)
         + f") select field, count(*) filter (where {present}) as present_rows,"
-        + f" count(*) filter (where {present} and not coalesce(case when is_amount then {readable_amount} else {readable_date} end, false)) as coerced_rows"
+        + f" count(*) filter (where {present} and not coalesce({readable}, false)) as coerced_rows"
         + " from f group by field"
     )
 
