@@ -1,5 +1,6 @@
 import re
 import unicodedata
+from decimal import ROUND_HALF_UP, Decimal
 
 import brute
 from hypothesis import HealthCheck, given, settings
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edital.functions.codes import REGIONS, decode, region_of, SPHERES
 from edital.functions.dates import parse_iso_timestamp
-from edital.functions.numbers import amount_is_readable, parse_amount, parse_integral
+from edital.functions.numbers import amount_is_readable, mean_money, parse_amount, parse_integral, round_half_up, share, sum_money
 from edital.functions.text import PAYLOAD_WHITESPACE, STAGING_WHITESPACE, fold, name_key, strip_payload, trim_staging
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
@@ -83,3 +84,25 @@ def test_codes_and_regions(spark):
     for v, (sphere, region) in zip(values, got):
         assert sphere == SPHERES.get(v, "N\u00e3o informado")
         assert region == next((r for r, codes in REGIONS.items() if v in codes), "N\u00e3o informado")
+
+
+@SETTINGS
+@given(groups=st.lists(st.lists(st.integers(-10**9, 10**11), min_size=1, max_size=12), min_size=1, max_size=30))
+def test_money_rounds_half_up_exactly(spark, groups):
+    rows = [(g, cents / 100.0) for g, values in enumerate(groups) for cents in values]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {
+        r["g"]: (r["total"], r["mean"], r["pct"])
+        for r in df.groupBy("g")
+        .agg(sum_money("v").alias("s"), F.count(F.lit(1)).alias("n"), F.count_if(F.col("v") > 0).alias("p"))
+        .select("g", round_half_up(F.col("s"), 2).alias("total"), mean_money(F.col("s"), F.col("n")).alias("mean"),
+                share(F.col("p"), F.col("n"), 1).alias("pct"))
+        .collect()
+    }
+    cent = Decimal("0.01")
+    for g, values in enumerate(groups):
+        total = sum(Decimal(c) / 100 for c in values)
+        mean = (total / len(values)).quantize(cent, rounding=ROUND_HALF_UP)
+        positive = sum(1 for c in values if c > 0)
+        pct = (Decimal(positive * 100) / len(values)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+        assert got[g] == (float(total.quantize(cent, rounding=ROUND_HALF_UP)), float(mean), float(pct))
