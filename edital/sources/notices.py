@@ -92,6 +92,36 @@ def read_source_jdbc(
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMA.fields])
 
 
+SOURCE_COLUMNS = "id, data_coleta, identificador_certame, uf, objeto, dados_json"
+
+
+def first_n_query(table: str, n: int) -> str:
+    """SQL that returns the ``n`` lowest-id rows of ``table`` from the database.
+
+    Standard ``FETCH FIRST`` syntax, so the database sorts and cuts before
+    any row reaches Spark.
+    """
+    if n < 0:
+        raise ValueError("n must not be negative")
+    return f"select {SOURCE_COLUMNS} from {table} order by id fetch first {int(n)} rows only"
+
+
+def read_first_n_jdbc(
+    spark: SparkSession, url: str, table: str, n: int = 500, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """The ``n`` lowest-id collected notices, ordered and limited in the database.
+
+    A plain JDBC read would scan every row into Spark before its top-k, so
+    the order and limit travel inside the source query.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("query", first_n_query(table, n))
+    reader = reader.option("preferTimestampNTZ", "true")
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    df = reader.load()
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMA.fields])
+
+
 def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     """Spread an input that arrives in fewer partitions than ``min_partitions``.
 

@@ -135,3 +135,13 @@ def test_rerun_with_nothing_new_publishes_nothing(spark, odd):
     report = load_incremental(spark, source, store.path)
     assert report.rows_written == 0
     assert sorted(os.listdir(store.path.replace("file:", ""))) == before
+
+
+def test_first_n_query_sorts_and_cuts_in_the_database():
+    from edital.sources.notices import first_n_query
+
+    sql = first_n_query("pncp_source", 500)
+    assert sql.endswith("from pncp_source order by id fetch first 500 rows only")
+    assert sql.startswith("select id, data_coleta, identificador_certame, uf, objeto, dados_json")
+    with pytest.raises(ValueError):
+        first_n_query("t", -1)
