@@ -58,6 +58,11 @@ def top_object_terms(staged: DataFrame, k: int = 20, min_length: int = 3) -> Dat
     return counts.orderBy(F.col("notice_count").desc(), F.col("term").asc()).limit(k)
 
 
+def _seeded_hash(seed: int):
+    # One-argument lambda: a two-argument one would receive the element index.
+    return lambda term: F.xxhash64(term, F.lit(seed))
+
+
 def near_duplicate_objects(
     staged: DataFrame,
     threshold: float = 0.8,
@@ -89,9 +94,7 @@ def near_duplicate_objects(
         .distinct()
         .withColumn("text_id", F.xxhash64("orgao_cnpj", F.array_join("t", " ")))
     )
-    signature = F.array(
-        *[F.array_min(F.transform("t", lambda x, i=i: F.xxhash64(x, F.lit(i)))) for i in range(hashes)]
-    )
+    signature = F.array(*[F.array_min(F.transform("t", _seeded_hash(seed))) for seed in range(hashes)])
     signed = texts.select("orgao_cnpj", "text_id", signature.alias("sig"))
     buckets = signed.select(
         "orgao_cnpj",

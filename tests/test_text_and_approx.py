@@ -1,8 +1,10 @@
+import itertools
 import math
 import re
 from collections import defaultdict
 
 import brute
+import pytest
 
 from edital.operators import approx, entities, text_mining
 from edital.operators.models import stage_notices
@@ -145,3 +147,38 @@ def test_entity_summary_adds_up(spark, odd):
     assert sum(r["total_licitacoes"] for r in summary) == staged.where("orgao_cnpj is not null").count()
     sizes = {r["group_id"]: r["group_size"] for r in groups.collect()}
     assert all(r["tax_ids"] == sizes[r["group_id"]] for r in summary)
+
+
+@pytest.mark.parametrize("folder", ["odd", "small"])
+def test_near_duplicates_match_all_pairs(spark, folder, request):
+    staged = _staged(spark, request.getfixturevalue(folder))
+    texts = defaultdict(dict)
+    for r in staged.select("licitacao_id", "orgao_cnpj", "objeto_compra").collect():
+        if r["orgao_cnpj"] is None or r["objeto_compra"] is None:
+            continue
+        t = frozenset(_terms(r["objeto_compra"]))
+        if t:
+            texts[r["orgao_cnpj"]].setdefault(t, set()).add(r["licitacao_id"])
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for cnpj, by_text in texts.items():
+        keys = list(by_text)
+        for k in keys:
+            parent[(cnpj, k)] = (cnpj, k)
+        for a, b in itertools.combinations(keys, 2):
+            if len(a & b) / len(a | b) >= 0.8:
+                parent[find((cnpj, a))] = find((cnpj, b))
+    comps = defaultdict(set)
+    for cnpj, k in parent:
+        comps[find((cnpj, k))] |= {(cnpj, i) for i in texts[cnpj][k]}
+    exact = {frozenset(v) for v in comps.values() if len(v) >= 2}
+    got = defaultdict(set)
+    for r in text_mining.near_duplicate_objects(staged).collect():
+        got[(r["orgao_cnpj"], r["cluster_id"])].add((r["orgao_cnpj"], r["licitacao_id"]))
+    assert exact and {frozenset(v) for v in got.values()} == exact
