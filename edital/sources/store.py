@@ -1,15 +1,20 @@
 """The stored notice table: full replace, append of unseen ids, rewrite.
 
-A stored table is a folder of Parquet files. A full load replaces the
-folder. An incremental load writes its new rows into a hidden folder
-(``_pending-*``, skipped by Spark's file listing) and publishes them with
-one directory rename into ``append-*``, so a load stopped at any point is
-either invisible or complete, and a rerun adds exactly what is missing.
-Readers list the folder recursively.
+A stored table is a folder of numbered generations, ``gen-000001``,
+``gen-000002``, ...; readers see the newest one. A full load or a rewrite
+writes the next generation into a hidden folder (``_pending-*``, skipped by
+Spark's file listing) and publishes it with one directory rename. An
+incremental load writes its new rows into a hidden folder inside the
+current generation and publishes them by renaming it to ``append-*``.
+Every change is therefore invisible until one rename makes it whole: a run
+stopped at any point leaves the table as it was, and a rerun does exactly
+what is missing. Nothing is deleted; older generations stay for rollback
+and can be removed by an operator.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -31,6 +36,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+GENERATION = re.compile(r"gen-(\d{6})")
+
+
 def conform(df: DataFrame) -> DataFrame:
     """The 28 stored columns, selected by name and cast to their types.
 
@@ -60,29 +75,59 @@ class NoticeStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def generations(self) -> list[int]:
+        """Published generation numbers, oldest first."""
+        found = [GENERATION.fullmatch(name) for name in _children(self.spark, self.path)]
+        return sorted(int(m.group(1)) for m in found if m)
+
+    def _generation_path(self, number: int) -> str:
+        return f"{self.path}/gen-{number:06d}"
+
+    def current(self) -> str | None:
+        """Folder of the newest generation, or None for a table not yet loaded."""
+        numbers = self.generations()
+        return self._generation_path(numbers[-1]) if numbers else None
+
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return self.current() is not None
 
     def read(self) -> DataFrame:
-        """The stored rows, with the declared 28-column schema."""
-        return (
-            self.spark.read.schema(RAW_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .parquet(self.path)
-        )
+        """The stored rows of the newest generation, with the 28-column schema."""
+        current = self.current()
+        if current is None:
+            return self.spark.createDataFrame([], RAW_SCHEMA)
+        return self.spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", "true").parquet(current)
 
     def count(self) -> int:
         return self.read().count()
 
+    def _publish(self, pending: str, target: str) -> None:
+        fs, src = _fs(self.spark, pending)
+        _, dst = _fs(self.spark, target)
+        if not fs.rename(src, dst):
+            raise RuntimeError(f"could not publish {pending} as {target}")
+
     def replace(self, rows: DataFrame) -> LoadReport:
-        """Full load: replace the table's contents with ``rows``.
+        """Full load: make ``rows`` the table's contents, as a new generation.
 
-        Idempotent: the same input always leaves the same table. The audit
-        compares the rows the write saw with a count of the stored table.
+        Idempotent: the same input always leaves the same rows. ``rows`` may
+        be computed from the table itself, since the old generation is read
+        while the new one is written. The audit compares the rows the write
+        saw with a count of the published generation.
         """
+        numbers = self.generations()
+        number = (numbers[-1] if numbers else 0) + 1
+        pending = f"{self.path}/_pending-gen-{number:06d}-{uuid.uuid4().hex[:12]}"
         seen = Observation("full_load")
-        conform(rows).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path)
+        try:
+            conform(rows).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(pending)
+        except Exception:
+            # The hidden generation folder was made by this call; drop what it holds.
+            fs, src = _fs(self.spark, pending)
+            fs.delete(src, True)
+            raise
         written = int(seen.get["rows"])
+        self._publish(pending, self._generation_path(number))
         stored = self.count()
         if stored != written:
             raise RuntimeError(f"load audit failed: wrote {written} rows but {stored} are stored")
@@ -113,7 +158,8 @@ class NoticeStore:
         stored_ids = self.read().select("id").where(F.col("id").between(low, high))
         new_rows = rows.join(stored_ids.distinct(), on="id", how="left_anti")
         batch = uuid.uuid4().hex
-        pending = f"{self.path}/_pending-{batch}"
+        current = self.current()
+        pending = f"{current}/_pending-{batch}"
         seen = Observation("incremental_load")
         fs, src = _fs(self.spark, pending)
         try:
@@ -128,16 +174,13 @@ class NoticeStore:
             return LoadReport(0, self.count())
         if before_commit is not None:
             before_commit(pending, written)
-        _, dst = _fs(self.spark, f"{self.path}/append-{batch}")
-        if not fs.rename(src, dst):
-            raise RuntimeError(f"could not publish batch {pending}")
+        self._publish(pending, f"{current}/append-{batch}")
         return LoadReport(written, self.count())
 
     def rewrite(self, rows: DataFrame) -> LoadReport:
         """Replace the table with rows computed from the table itself.
 
-        The rows are checkpointed to the shared checkpoint directory first,
-        which cuts their lineage from the files about to be replaced.
+        The same as :meth:`replace`: the new generation is written beside
+        the one being read, then published by a rename.
         """
-        return self.replace(rows.checkpoint(eager=True))
-
+        return self.replace(rows)

@@ -131,10 +131,12 @@ def test_rerun_with_nothing_new_publishes_nothing(spark, odd):
     source = read_source(spark, odd + "/notice_source.parquet")
     store = _store(spark, read_stored(spark, odd + "/notice_raw.parquet"))
     load_incremental(spark, source, store.path)
-    before = sorted(os.listdir(store.path.replace("file:", "")))
+    current = store.current().replace("file:", "")
+    before = sorted(os.listdir(current))
     report = load_incremental(spark, source, store.path)
     assert report.rows_written == 0
-    assert sorted(os.listdir(store.path.replace("file:", ""))) == before
+    assert store.current().replace("file:", "") == current
+    assert sorted(os.listdir(current)) == before
 
 
 def test_first_n_query_sorts_and_cuts_in_the_database():
@@ -145,3 +147,14 @@ def test_first_n_query_sorts_and_cuts_in_the_database():
     assert sql.startswith("select id, data_coleta, identificador_certame, uf, objeto, dados_json")
     with pytest.raises(ValueError):
         first_n_query("t", -1)
+
+
+def test_replace_publishes_a_new_generation_and_keeps_the_old(spark, odd):
+    raw = read_stored(spark, odd + "/notice_raw.parquet")
+    store = _store(spark, raw)
+    first = store.current()
+    store.rewrite(store.read().where("uf = 'SP'"))
+    assert store.generations() == [1, 2]
+    assert store.current() != first
+    assert _bag(store.read().collect()) == _bag(raw.where("uf = 'SP'").collect())
+    assert _bag(spark.read.parquet(first).collect()) == _bag(raw.collect())
