@@ -1,3 +1,4 @@
+import datetime as dt
 import re
 import unicodedata
 from decimal import ROUND_HALF_UP, Decimal
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from edital.functions.codes import REGIONS, decode, region_of, SPHERES
-from edital.functions.dates import parse_iso_timestamp
+from edital.functions.dates import parse_export_timestamp, parse_iso_timestamp
 from edital.functions.numbers import amount_is_readable, mean_money, parse_amount, parse_integral, round_half_up, share, sum_money
 from edital.functions.text import PAYLOAD_WHITESPACE, STAGING_WHITESPACE, fold, name_key, strip_payload, trim_staging
 
@@ -106,3 +107,35 @@ def test_money_rounds_half_up_exactly(spark, groups):
         positive = sum(1 for c in values if c > 0)
         pct = (Decimal(positive * 100) / len(values)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
         assert got[g] == (float(total.quantize(cent, rounding=ROUND_HALF_UP)), float(mean), float(pct))
+
+
+export_stamps = st.one_of(
+    st.builds(
+        lambda y, m, d, h, mi, s, ms, form: (
+            f"{y:04d}-{m:02d}-{d:02d}T{h:02d}:{mi:02d}:{s:02d}.{ms:03d}" if form else f"{y:04d}-{m:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}"
+        ),
+        st.integers(0, 2999), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25), st.integers(0, 61),
+        st.integers(0, 61), st.integers(0, 999), st.booleans(),
+    ),
+    st.text(alphabet="0123456789-T: .", max_size=26),
+)
+
+
+def _export_stamp(text):
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2}):(\d{2})\.(\d{3})| (\d{2}):(\d{2}):(\d{2}))", text)
+    if not m:
+        return None
+    g = m.groups()
+    h, mi, s = (g[3], g[4], g[5]) if g[3] is not None else (g[7], g[8], g[9])
+    try:
+        return dt.datetime(int(g[0]), int(g[1]), int(g[2]), int(h), int(mi), int(s), int(g[6] or 0) * 1000)
+    except ValueError:
+        return None
+
+
+@SETTINGS
+@given(values=st.lists(export_stamps, min_size=1, max_size=200))
+def test_export_timestamps_follow_the_two_formats(spark, values):
+    got = _evaluate(spark, values, parse_export_timestamp("v"))
+    for v, (ts,) in zip(values, got):
+        assert ts == _export_stamp(v), v
