@@ -5,6 +5,8 @@ from collections import defaultdict
 
 import brute
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from edital.operators import approx, entities, text_mining
 from edital.operators.models import stage_notices
@@ -182,3 +184,29 @@ def test_near_duplicates_match_all_pairs(spark, folder, request):
     for r in text_mining.near_duplicate_objects(staged).collect():
         got[(r["orgao_cnpj"], r["cluster_id"])].add((r["orgao_cnpj"], r["licitacao_id"]))
     assert exact and {frozenset(v) for v in got.values()} == exact
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(edges=st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), max_size=60))
+def test_components_match_union_find(spark, edges):
+    nodes = list(range(41))
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = defaultdict(list)
+    for n in nodes:
+        members[find(n)].append(n)
+    want = {n: min(members[find(n)]) for n in nodes}
+    node_df = spark.createDataFrame([(n,) for n in nodes], "node long")
+    edge_df = spark.createDataFrame(edges or [(0, 0)], "a long, b long")
+    got = {r["node"]: r["component"] for r in entities.connected_components(node_df, edge_df).collect()}
+    assert got == want
