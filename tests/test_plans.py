@@ -72,3 +72,15 @@ def test_empty_source_gives_empty_tables_and_passing_checks(spark):
     for name in marts.MARTS:
         mart = read_mart(spark, folder, name)
         assert mart.count() == 0 and len(mart.columns) >= 10
+
+
+def test_marts_read_back_in_published_order(spark, odd):
+    folder = new_folder(spark, "test-marts")
+    build_models(spark, read_stored(spark, odd + "/notice_raw.parquet"), folder, "2025-06-30")
+    for name, (_, keys) in marts.MARTS.items():
+        rows = read_mart(spark, folder, name).collect()
+
+        def order(r):
+            return (-r["total_licitacoes"],) + tuple((r[k] is None, r[k] if r[k] is not None else 0) for k in keys)
+
+        assert rows == sorted(rows, key=order), name
