@@ -2,7 +2,7 @@ import json
 import unicodedata
 from collections import Counter
 
-from edital.operators import marts
+from edital.operators import marts, reports
 from edital.operators.cleaning import clean_notices
 from edital.operators.models import enrich_notices, stage_notices
 from edital.schemas import SOURCE_SCHEMA
@@ -66,3 +66,12 @@ def test_null_ids_on_incremental_loads(spark):
     other.replace(rows([1, None]))
     other.append_new_ids(rows([2]))
     assert _ids(other) == Counter({1: 1, None: 1, 2: 1})
+
+
+def test_deadline_calendar_window_edges(spark):
+    # Made-up deadlines around a 30-day window starting 2025-06-30.
+    deadlines = ["2025-06-29T23:59:59", "2025-06-30T00:00:00", "2025-07-29T18:00:00", "2025-07-30T00:00:00", None]
+    payloads = [{"dataEncerramentoProposta": d, "valorTotalEstimado": 10.005} for d in deadlines]
+    enriched = enrich_notices(stage_notices(_clean(spark, payloads)), "2025-06-30")
+    got = {str(r["deadline_date"]): (r["total_licitacoes"], r["valor_total"]) for r in reports.deadline_calendar(enriched, "2025-06-30").collect()}
+    assert got == {"2025-06-30": (1, 10.01), "2025-07-29": (1, 10.01)}
