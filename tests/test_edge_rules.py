@@ -75,3 +75,19 @@ def test_deadline_calendar_window_edges(spark):
     enriched = enrich_notices(stage_notices(_clean(spark, payloads)), "2025-06-30")
     got = {str(r["deadline_date"]): (r["total_licitacoes"], r["valor_total"]) for r in reports.deadline_calendar(enriched, "2025-06-30").collect()}
     assert got == {"2025-06-30": (1, 10.01), "2025-07-29": (1, 10.01)}
+
+
+def test_top_agencies_in_a_hot_state_match_a_plain_sort(spark):
+    # Made-up hot state: 500 agencies over every salt bucket, ties on value.
+    rows = [(i, "SP", f"{i % 500:014d}", float((i * 7919) % 1000)) for i in range(3000)]
+    rows += [(9000 + i, "AC", f"{i:014d}", 5.0) for i in range(3)]
+    staged = spark.createDataFrame(rows, "licitacao_id long, uf string, orgao_cnpj string, valor_total_estimado double")
+    got = [(r["uf"], r["rank"], r["orgao_cnpj"]) for r in reports.top_agencies_by_value_per_state(staged).orderBy("uf", "rank").collect()]
+    totals = {}
+    for _, uf, cnpj, value in rows:
+        totals[(uf, cnpj)] = totals.get((uf, cnpj), 0.0) + value
+    want = []
+    for uf in ("AC", "SP"):
+        ranked = sorted((cnpj for u, cnpj in totals if u == uf), key=lambda c: (-totals[(uf, c)], c))[:10]
+        want += [(uf, i + 1, c) for i, c in enumerate(ranked)]
+    assert got == want
