@@ -1,11 +1,4 @@
-"""Connected components on DataFrames, and agency entity groups.
-
-Components are found by min-label propagation: every node repeatedly takes
-the smallest label among its neighbours until no label changes. Each round
-is two hash aggregations and is checkpointed to the shared checkpoint
-directory, so lineage stays short and a lost executor never replays the
-whole loop. The driver only reads one number per round.
-"""
+"""Agency entity groups: tax ids that share agency names."""
 
 from __future__ import annotations
 
@@ -13,32 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edital.functions.text import name_key
+from edital.operators.components import connected_components
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Component of every node: the smallest node id reachable from it.
-
-    ``nodes`` has a column ``node``; ``edges`` has columns ``a`` and ``b``
-    (undirected). Returns (node, component). Raises if the labels have not
-    settled after ``max_rounds`` rounds.
-    """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "component")
-        best = offered.unionByName(labels).groupBy("node").agg(F.min("component").alias("component"))
-        best = best.checkpoint()
-        changed = best.join(labels.withColumnRenamed("component", "_old"), "node").where(
-            F.col("component") != F.col("_old")
-        ).count()
-        labels = best
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
-
-def agency_entity_groups(staged: DataFrame, max_rounds: int = 50) -> DataFrame:
+def agency_entity_groups(staged: DataFrame) -> DataFrame:
     """Tax ids linked through shared agency names, grouped transitively.
 
     Two tax ids are linked when rows give them the same name key (NFD,
@@ -55,7 +26,7 @@ def agency_entity_groups(staged: DataFrame, max_rounds: int = 50) -> DataFrame:
     centers = pairs.groupBy("key").agg(F.min("orgao_cnpj").alias("center"))
     edges = pairs.join(centers, "key").select(F.col("orgao_cnpj").alias("a"), F.col("center").alias("b"))
     nodes = pairs.select(F.col("orgao_cnpj").alias("node"))
-    comp = connected_components(nodes, edges, max_rounds)
+    comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("orgao_cnpj"), F.col("component").alias("group_id"), "group_size"

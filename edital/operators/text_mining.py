@@ -69,7 +69,6 @@ def near_duplicate_objects(
     bands: int = 6,
     rows_per_band: int = 3,
     min_length: int = 3,
-    max_rounds: int = 20,
 ) -> DataFrame:
     """Notices of one agency whose descriptions are nearly the same.
 
@@ -83,7 +82,7 @@ def near_duplicate_objects(
     with orgao_cnpj, cluster_id, cluster_size (notices) and the similarity
     of its text to the cluster's first text.
     """
-    from edital.operators.entities import connected_components
+    from edital.operators.components import connected_components
 
     hashes = bands * rows_per_band
     base = staged.where(F.col("orgao_cnpj").isNotNull() & F.col(TEXT).isNotNull()).select(
@@ -121,7 +120,7 @@ def near_duplicate_objects(
         .select(F.col("text_id").alias("a"), F.col("center").alias("b"))
     )
     nodes = texts.select(F.col("text_id").alias("node"))
-    comp = connected_components(nodes, kept, max_rounds=max_rounds)
+    comp = connected_components(nodes, kept)
     members = base.select("orgao_cnpj", "licitacao_id", F.array_sort("t").alias("t")).withColumn(
         "text_id", F.xxhash64("orgao_cnpj", F.array_join("t", " "))
     ).join(comp.withColumnRenamed("node", "text_id"), "text_id")
