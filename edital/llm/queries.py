@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from edital.llm.jaccard_join import jaccard_components
 from edital.llm.mixing import mix_sources
+from edital.llm.repeated_passages import remove_repeated_passages
 from edital.llm.vector_duplicates import near_duplicate_vectors
 
 
@@ -20,3 +23,15 @@ def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document is taken so that sources meet their target shares."""
     return mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that repeat an earlier one, and a digest of the rest."""
+    cleaned = remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cleaned.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are nearly the same."""
+    return jaccard_components(_table(spark, tables_dir, "documents"))
