@@ -238,16 +238,19 @@ def jaccard_components(
     sets = texts.join(possible.select("id"), "id", "left_semi").mapInArrow(_sets(shingles, _whole), "id long, shingles array<long>")
     sets = sets.join(possible, "id").checkpoint()
 
-    held = sets.select("id", "n", F.explode("shingles").alias("shingle"))
+    held = sets.select("id", F.explode("shingles").alias("shingle"))
     counts = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
-    rarest = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
+    # Rarity and 48 bits of the shingle in one number. Should two shingles agree in
+    # these, regions only get larger.
+    rank = F.shiftleft(F.least("holders", F.lit(32767)), 48).bitwiseOR(F.shiftrightunsigned("shingle", 16))
+    size = F.size("ranked")
+    rarest = size - F.ceil(size * percent / 100).cast("int") + 1
     prefixes = (
         held.join(counts, "shingle")
-        .groupBy("id", "n")
-        .agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
-        .select("id", F.explode(F.slice("ranked", F.lit(1), rarest)).alias("s"))
-        .where("s.holders > 1")
-        .select("id", "s.shingle")
+        .groupBy("id")
+        .agg(F.array_sort(F.collect_list(rank)).alias("ranked"))
+        .select("id", F.explode(F.slice("ranked", F.lit(1), rarest)).alias("shingle"))
+        .where(F.shiftright("shingle", 48) > 1)
         .checkpoint()
     )
     lowest = prefixes.groupBy("shingle").agg(F.min("id").alias("b"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edital.llm.class_language_model import score_texts
 from edital.llm.jaccard_join import jaccard_components
 from edital.llm.mixing import mix_sources
 from edital.llm.repeated_passages import remove_repeated_passages
+from edital.llm.toxicity import score_toxicity
 from edital.llm.vector_duplicates import near_duplicate_vectors
 
 
@@ -35,3 +37,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles are nearly the same."""
     return jaccard_components(_table(spark, tables_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of toxicity of each document."""
+    return score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of each document under a class-based language model of the corpus."""
+    return score_texts(_table(spark, tables_dir, "documents"))

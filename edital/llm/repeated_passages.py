@@ -28,9 +28,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edital.llm.words import WordHashes, mix, sequence_hashes, small_batches
+from edital.llm.words import WordHashes, mix, sequence_hashes, slices, small_batches
 
 ANCHOR = 4
+#: A path in one number: start * PACK + count of windows. Counts are smaller than this.
+PACK = 1024
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -72,11 +74,12 @@ def _window_rows(length: int) -> Callable[[Batches], Batches]:
         hashes = WordHashes()
         for batch in small_batches(batches):
             out = [(np.empty(0, np.int64),) * 4]
-            for row, text, paths in zip(*(c.to_pylist() for c in batch.columns)):
+            for row, text, paths in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), slices(batch["branching"])):
                 words = hashes.of(text.split())
                 windows, short = sequence_hashes(words, length), sequence_hashes(words, min(ANCHOR, length))
                 inside = np.lib.stride_tricks.sliding_window_view(short, len(short) - len(windows) + 1)
-                at = np.concatenate([np.arange(p["start"], p["start"] + p["count"]) for p in paths])
+                counts = paths % PACK
+                at = np.repeat(paths // PACK - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                 out.append((inside[at].min(axis=1).view(np.int64), windows[at].view(np.int64), np.full(len(at), row), at))
             arrays = [pa.array(np.concatenate(x)) for x in zip(*out)]
             yield pa.RecordBatch.from_arrays(arrays, ["anchor", "window", "id", "start"])
@@ -88,13 +91,10 @@ def _kept(length: int) -> Callable[[Batches], Batches]:
     def rows(batches: Batches) -> Batches:
         for batch in small_batches(batches):
             out: dict[str, list] = {"id": [], "n_words": [], "removed": [], "kept": []}
-            for row, text, paths in zip(*(c.to_pylist() for c in batch.columns)):
-                words = text.split()
-                gone = np.zeros(len(words) + 1, np.int64)
-                for p in paths or ():
-                    gone[p["start"]] += 1
-                    gone[p["start"] + p["count"] + length - 1] -= 1
-                gone = np.cumsum(gone) > 0
+            for row, text, paths in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), slices(batch["paths"])):
+                words, starts = text.split(), paths // PACK
+                ends, size = starts + paths % PACK + length - 1, len(words) + 1
+                gone = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)) > 0
                 edges = np.flatnonzero(np.diff(np.r_[False, gone].astype(np.int8)))
                 spans = list(zip(edges[::2].tolist(), edges[1::2].tolist()))
                 at, kept = 0, []
@@ -135,7 +135,7 @@ def remove_repeated_passages(
         .where("first < last")
         .select("anchor", "first", (F.col("low") != F.col("high")).alias("branches"))
     )
-    path = F.struct("start", "count")
+    path = F.col("start") * PACK + F.col("count")
     found = (
         places.select("anchor", "id", "start", "count")
         .join(shared, "anchor")
@@ -156,9 +156,9 @@ def remove_repeated_passages(
         windows.join(firsts, ["anchor", "window"])
         .where("first < id")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("start", F.lit(1).alias("count"))).alias("single"))
+        .agg(F.collect_list(F.col("start") * PACK + 1).alias("single"))
     )
-    nothing = F.array().cast("array<struct<start: long, count: int>>")
+    nothing = F.array().cast("array<long>")
     repeated = found.select("id", "whole").join(single, "id", "left").select(
         "id", F.concat("whole", F.coalesce("single", nothing)).alias("paths")
     )

@@ -65,3 +65,11 @@ def lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
     flat = np.concatenate(arrays) if arrays else np.empty(0, np.int64)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, kind))
+
+
+def slices(column: pa.ListArray) -> Iterator[np.ndarray]:
+    """Each list of an Arrow column of whole numbers as a numpy array; NULL is empty."""
+    values = column.values.to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
+    offsets = column.offsets.to_numpy()
+    for start, end, known in zip(offsets, offsets[1:], column.is_valid().to_pylist()):
+        yield values[start : end if known else start]
