@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edital.llm.class_language_model import score_texts
+from edital.llm.html_extraction import extract_main_text
 from edital.llm.jaccard_join import jaccard_components
 from edital.llm.mixing import mix_sources
 from edital.llm.repeated_passages import remove_repeated_passages
@@ -47,3 +48,8 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of each document under a class-based language model of the corpus."""
     return score_texts(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page and its length in characters."""
+    return extract_main_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
