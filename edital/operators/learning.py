@@ -135,8 +135,7 @@ def value_outlier_scores(staged: DataFrame, threshold: float = 3.5) -> DataFrame
     spread = scored.groupBy("modality_code").agg(
         (F.lit(1.4826) * F.percentile_approx(F.abs(F.col("residual")), 0.5, 1000)).alias("spread")
     )
-    # One row per modality code: a short code list, safe to broadcast.
-    out = scored.join(F.broadcast(spread), "modality_code")
+    out = scored.join(spread, "modality_code")
     score = F.abs(F.col("residual")) / F.greatest(F.col("spread"), F.lit(1e-6))
     return out.select(
         "licitacao_id",

@@ -122,18 +122,6 @@ def read_first_n_jdbc(
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMA.fields])
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than ``min_partitions``.
-
-    Large inputs already come in many splits and pass through untouched; a
-    small table in one or two files is redistributed round-robin so its
-    parsing uses every core.
-    """
-    if df.rdd.getNumPartitions() >= min_partitions:
-        return df
-    return df.repartition(min_partitions)
-
-
 def extract_by_state(source: DataFrame, state: str) -> DataFrame:
     """Rows whose collected state code equals ``state`` exactly.
 
