@@ -1,12 +1,14 @@
 """Command line: run the whole pipeline or one job over a folder of tables.
 
     python -m edital pipeline --source S --store T --marts M [--mode incremental] [--as-of D]
+    python -m edital ask --marts M "select uf, valor_total from mart_por_uf"
     python -m edital job NAME --tables DIR --out PATH
 
 ``pipeline`` extracts collected notices from ``--source`` (Parquet), loads
 them into the stored table ``--store`` and rebuilds views, marts and checks
 under ``--marts``; it prints the check report and exits non-zero if a check
-fails. ``job`` runs one function of ``edital.plans.queries`` and writes its
+fails. ``ask`` answers one SQL query over the stored marts and prints the rows as
+JSON lines. ``job`` runs one function of ``edital.plans.queries`` and writes its
 result as Parquet to ``--out``.
 """
 
@@ -18,6 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from edital.plans import queries
+from edital.plans.ask import ask_marts
 from edital.plans.pipeline import run_pipeline
 from edital.sources.notices import read_source
 
@@ -31,6 +34,9 @@ def main(argv: list[str] | None = None) -> int:
     pipe.add_argument("--marts", required=True)
     pipe.add_argument("--mode", choices=["full", "incremental"], default="full")
     pipe.add_argument("--as-of", default=None)
+    ask = sub.add_parser("ask", help="answer a SQL query over the stored marts")
+    ask.add_argument("--marts", required=True)
+    ask.add_argument("sql")
     job = sub.add_parser("job", help="run one job over a folder of tables")
     job.add_argument("name")
     job.add_argument("--tables", required=True)
@@ -45,6 +51,10 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{row['check_name']:16} {row['column_name']:22} failures={row['failures']:<8} {'PASS' if row['passed'] else 'FAIL'}")
         print(f"loaded {result.load.rows_written} rows; {result.load.rows_stored} stored")
         return 0 if all(row["passed"] for row in checks) else 1
+    if args.command == "ask":
+        for line in ask_marts(spark, args.marts, args.sql).toJSON().toLocalIterator():
+            print(line)
+        return 0
     if not hasattr(queries, args.name) or args.name.startswith("_"):
         parser.error(f"unknown job {args.name!r}")
     getattr(queries, args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)

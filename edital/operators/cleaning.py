@@ -102,6 +102,10 @@ def payload_text_fields(source: DataFrame) -> DataFrame:
                 return holder.get(child) if isinstance(holder, dict) else None
             return obj.get(path)
 
+        def whole_characters(text):
+            # Half of a surrogate pair is no character; it becomes U+FFFD.
+            return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
         def as_text(value, plain):
             if value is None:
                 return None
@@ -110,9 +114,9 @@ def payload_text_fields(source: DataFrame) -> DataFrame:
             if value is False:
                 return "false"
             if isinstance(value, str):
-                return value
+                return whole_characters(value)
             # An object or array leaf: written compactly from an ordinary parse.
-            return json.dumps(plain, ensure_ascii=False, separators=(",", ":"))
+            return whole_characters(json.dumps(plain, ensure_ascii=False, separators=(",", ":")))
 
         def read(payloads: pd.Series) -> pd.DataFrame:
             rows = []

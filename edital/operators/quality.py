@@ -115,7 +115,7 @@ def source_schema_validation(source: DataFrame) -> DataFrame:
     tiny aggregation totals them.
     """
     text = F.col("dados_json")
-    blank = text.isNull() | (F.btrim(text, F.lit(" \t\r\n")) == "")
+    blank = text.isNull() | (text == "")
     keys = F.json_object_keys(text)
     is_object = is_json_object(text)
     parsed = F.from_json(text, "numeroControlePNCP string, orgaoEntidade struct<cnpj: string>")
@@ -186,7 +186,7 @@ def _source_validation_sql() -> str:
     return f"""
 with r as (
     select id, uf, dados_json,
-        dados_json is null or trim(dados_json, ' '||chr(9)||chr(10)||chr(13)) = '' as blank,
+        dados_json is null or dados_json = '' as blank,
         case when json_valid(dados_json) and json_type(dados_json::json) = 'OBJECT' then dados_json::json end as j
     from notice_source),
 f as (

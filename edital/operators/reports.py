@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edital.functions.dates import hours_between
-from edital.functions.numbers import ratio, round_half_up, share, sum_money
-from edital.operators.marts import sql_round_sum, sql_share
+from edital.functions.numbers import as_double, largest_first, less_money, ratio, round_half_up, share, sum_money
 from edital.operators.models import as_of_column
 
 AMOUNT = "valor_total_estimado"
@@ -52,7 +51,7 @@ def award_ratio_by_modality(staged: DataFrame) -> DataFrame:
         "awarded_count",
         round_half_up(F.col("_est"), 2).alias("valor_estimado_total"),
         round_half_up(F.col("_hom"), 2).alias("valor_homologado_total"),
-        F.when(F.col("_est") > 0, ratio(F.col("_hom"), F.col("_est"), 4)).alias("award_ratio"),
+        F.when(as_double(F.col("_est")) > 0, ratio(F.col("_hom"), F.col("_est"), 4)).alias("award_ratio"),
     )
 
 
@@ -84,7 +83,7 @@ def top_agencies_by_value_per_state(staged: DataFrame, k: int = 10, salt: int =
         .groupBy("uf", "orgao_cnpj")
         .agg(sum_money(AMOUNT).alias("_sum"), _rows())
     )
-    order = [F.col("_sum").desc(), F.col("orgao_cnpj").asc()]
+    order = [*largest_first(F.col("_sum")), F.col("orgao_cnpj").asc()]
     bucket = F.pmod(F.hash("orgao_cnpj"), F.lit(salt))
     local = per_agency.withColumn("_b", bucket).withColumn(
         "_r", F.row_number().over(Window.partitionBy("uf", "_b").orderBy(*order))
@@ -194,9 +193,6 @@ def preview(stored: DataFrame, n: int = 5) -> DataFrame:
     return stored.select("id", "uf", "orgao_razao_social", "modalidade_nome", AMOUNT, "data_encerramento").limit(n)
 
 
-
-
-
 def award_savings_by_state(staged: DataFrame) -> DataFrame:
     """Per state, among awarded notices: estimate, award and the saving.
 
@@ -210,15 +206,15 @@ def award_savings_by_state(staged: DataFrame) -> DataFrame:
         sum_money(AMOUNT).alias("_est"),
         sum_money("valor_total_homologado").alias("_hom"),
     )
-    saving = F.col("_est") - F.col("_hom")
-    pct = F.round(F.try_divide(saving.cast("decimal(24,6)") * F.lit(100), F.when(F.col("_est") > 0, F.col("_est").cast("decimal(24,6)"))), 2)
+    saving = less_money(F.col("_est"), F.col("_hom"))
+    pct = F.when(as_double(F.col("_est")) > 0, ratio(saving, F.col("_est"), 2, percent=True))
     return agg.select(
         "uf",
         "awarded_count",
         round_half_up(F.col("_est"), 2).alias("valor_estimado_total"),
         round_half_up(F.col("_hom"), 2).alias("valor_homologado_total"),
         round_half_up(saving, 2).alias("savings"),
-        pct.cast("double").alias("pct_savings"),
+        pct.alias("pct_savings"),
     )
 
 
@@ -227,10 +223,14 @@ def agency_entity_summary(staged: DataFrame, groups: DataFrame) -> DataFrame:
 
     ``groups`` maps orgao_cnpj to group_id (see ``agency_entity_groups``);
     it has one row per tax id, far fewer than notices, and joins on the tax
-    id. Output: group_id, tax_ids, total_licitacoes, valor_total,
-    state_count.
+    id. A tax id without any name is an entity of its own. Output: group_id,
+    tax_ids, total_licitacoes, valor_total, state_count.
     """
-    linked = staged.where(F.col("orgao_cnpj").isNotNull()).join(groups.select("orgao_cnpj", "group_id"), "orgao_cnpj")
+    linked = (
+        staged.where(F.col("orgao_cnpj").isNotNull())
+        .join(groups.select("orgao_cnpj", "group_id"), "orgao_cnpj", "left")
+        .withColumn("group_id", F.coalesce("group_id", "orgao_cnpj"))
+    )
     return linked.groupBy("group_id").agg(
         F.count_distinct("orgao_cnpj").alias("tax_ids"),
         _rows(),
@@ -238,8 +238,20 @@ def agency_entity_summary(staged: DataFrame, groups: DataFrame) -> DataFrame:
         F.count_distinct("uf").alias("state_count"),
     )
 
-# Reference SQL (DuckDB) of the reports, over the staged and enriched views
-# (see ``models.over_notice_raw``); reference day 2025-06-30.
+# Reference SQL (DuckDB) of the reports, over tables named staged and enriched that
+# hold the two views; reference day 2025-06-30. DuckDB divides decimals in floating
+# point, so half-up rounding goes through integers.
+def sql_round_sum(expr: str, scale: int = 2) -> str:
+    """Half-up rounded sum of a double column, as a DOUBLE."""
+    return f"(round(sum(({expr})::decimal(38,10)), {scale}))::double"
+
+
+def sql_share(part: str, whole: str, scale: int) -> str:
+    """Half-up ``100 * part / whole`` to ``scale`` places; NULL for 0 wholes."""
+    f = 10 ** scale
+    return f"(case when {whole} = 0 then null else ((2 * ({part})::hugeint * {100 * f} + ({whole})) // (2 * ({whole})))::double / {f} end)"
+
+
 def _sql_ratio4(num: str, den: str) -> str:
     n = f"(sum(({num})::decimal(38,4)) * 10000)::hugeint"
     d = f"(sum(({den})::decimal(38,4)) * 10000)::hugeint"

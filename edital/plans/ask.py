@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edital.operators.marts import MARTS
-from edital.plans.build import mart_path
+from edital.plans.build import stored_mart
 
 # Question used to check the answering path: the modality (or modalities,
 # on a tie) with the largest total estimated value.
@@ -18,14 +19,32 @@ where valor_total = (select max(valor_total) from mart_por_modalidade)
 """
 
 
+def _refuse_other_tables(session: SparkSession, sql: str) -> None:
+    """Raise unless the query reads the marts and its own WITH queries only.
+
+    Spark parses the text without looking anything up; the parsed plan, with all
+    nested queries, names every relation. Statements other than queries don't parse.
+    """
+    plan = session._jsparkSession.sessionState().sqlParser().parseQuery(sql).toString()
+    if "UnresolvedIdentifier" in plan:
+        raise PermissionError("IDENTIFIER() may not name tables in a question")
+    own = {name.strip().lower() for names in re.findall(r"CTE \[(.*?)\]", plan) for name in names.split(",")}
+    for name in re.findall(r"UnresolvedRelation \[(.*?)\], ", plan):
+        if name.lower() in MARTS:
+            continue
+        # A catalog table of the same name would be read outside the WITH query's scope.
+        if name.lower() not in own or session.catalog.tableExists(f"`{name}`"):
+            raise PermissionError(f"{name!r} is not one of the marts: {', '.join(MARTS)}")
+
+
 def ask_marts(spark: SparkSession, marts_dir: str, sql: str, args: dict[str, Any] | None = None) -> DataFrame:
-    """Run a caller's SQL where only the three marts are visible.
+    """Run a caller's query over the three marts, registered under their names.
 
-    A new session shares the cluster and cache but none of the caller's
-    temporary views; the marts are registered there under their names.
-    This scopes names, it is not a security boundary: run trusted SQL only.
+    Any other table, view or file path is refused before the query is analysed. It
+    runs in a session of its own, which has none of the caller's temporary views.
     """
     scoped = spark.newSession()
+    _refuse_other_tables(scoped, sql)
     for name in MARTS:
-        scoped.read.parquet(mart_path(marts_dir, name)).createOrReplaceTempView(name)
+        stored_mart(scoped, marts_dir, name).createOrReplaceTempView(name)
     return scoped.sql(sql, args=args)

@@ -6,15 +6,13 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edital.operators.marts import MARTS, by_volume
-from edital.operators.models import enrich_notices, stage_notices
 from edital.operators.quality import quality_report
-
-STAGED_VIEW = "st_licitacoes"
-ENRICHED_VIEW = "int_licitacoes_enriquecidas"
+from edital.sources.store import newest_generation, publish_generation
+from edital.sources.views import ENRICHED_VIEW, STAGED_VIEW, publish_views
 
 
 @dataclass
@@ -32,39 +30,31 @@ def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None) -> dt.date:
     return dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
 
 
-def publish_views(spark: SparkSession, stored: DataFrame, as_of: dt.date) -> None:
-    """Register the staged and enriched views; they re-read the table on use."""
-    stage_notices(stored).createOrReplaceTempView(STAGED_VIEW)
-    enrich_notices(spark.table(STAGED_VIEW), as_of).createOrReplaceTempView(ENRICHED_VIEW)
-
-
 def mart_path(marts_dir: str, name: str) -> str:
     return f"{marts_dir.rstrip('/')}/{name}"
 
 
-def write_mart(spark: SparkSession, marts_dir: str, name: str) -> int:
-    """Rebuild one mart from the enriched view, replacing the old table.
+def write_mart(marts_dir: str, name: str, enriched: DataFrame) -> int:
+    """Rebuild one mart from the enriched notices; returns its row count.
 
-    The row count is observed while writing, so the mart is not read back.
+    The new mart is published whole: a stopped rebuild leaves the old one.
     """
     build, _ = MARTS[name]
-    seen = Observation(name)
-    mart = build(spark.table(ENRICHED_VIEW)).observe(seen, F.count(F.lit(1)).alias("rows"))
-    mart.write.mode("overwrite").parquet(mart_path(marts_dir, name))
-    return int(seen.get["rows"])
+    return publish_generation(enriched.sparkSession, mart_path(marts_dir, name), build(enriched))
 
 
-def write_marts(spark: SparkSession, marts_dir: str) -> dict[str, int]:
-    """Rebuild every mart; the three independent jobs are submitted together."""
-    with ThreadPoolExecutor(max_workers=len(MARTS)) as pool:
-        futures = {name: pool.submit(write_mart, spark, marts_dir, name) for name in MARTS}
-        return {name: future.result() for name, future in futures.items()}
+def stored_mart(spark: SparkSession, marts_dir: str, name: str) -> DataFrame:
+    """A stored mart, in no order."""
+    path = newest_generation(spark, mart_path(marts_dir, name))
+    if path is None:
+        raise FileNotFoundError(f"no mart {name} under {marts_dir}")
+    return spark.read.parquet(path)
 
 
 def read_mart(spark: SparkSession, marts_dir: str, name: str) -> DataFrame:
     """A stored mart, in its published order."""
     _, keys = MARTS[name]
-    return by_volume(spark.read.parquet(mart_path(marts_dir, name)), keys)
+    return by_volume(stored_mart(spark, marts_dir, name), keys)
 
 
 def build_models(
@@ -73,21 +63,23 @@ def build_models(
     marts_dir: str,
     as_of: dt.date | str | None = None,
     stored_rows: int | None = None,
+    store_path: str = "",
 ) -> BuildResult:
     """Views, marts and the nine checks, in dependency order.
 
     Both views have one row per stored row; pass ``stored_rows`` when a load
-    has just counted them. The check report is computed once (nine rows),
+    has just counted them, and its ``store_path`` to let the views follow later
+    loads. The check report is computed once (nine rows),
     so it can be returned and shown without re-running the checks.
     """
     day = resolve_as_of(spark, as_of)
-    publish_views(spark, stored, day)
+    publish_views(spark, stored, day, store_path)
     report = quality_report(spark.table(STAGED_VIEW))
     # Marts and checks are independent jobs over the same views; submitting
     # them together lets Spark overlap their scheduling. The check report
     # has nine rows, small enough to hold on the driver once computed.
     with ThreadPoolExecutor(max_workers=len(MARTS) + 2) as pool:
-        marts = {name: pool.submit(write_mart, spark, marts_dir, name) for name in MARTS}
+        marts = {name: pool.submit(write_mart, marts_dir, name, spark.table(ENRICHED_VIEW)) for name in MARTS}
         checked = pool.submit(report.collect)
         staged = None if stored_rows is not None else pool.submit(spark.table(STAGED_VIEW).count)
         counts = {name: future.result() for name, future in marts.items()}

@@ -78,5 +78,5 @@ def run_pipeline(
         report = load_incremental(spark, source, store_path)
     else:
         raise ValueError(f"unknown load mode {mode!r}")
-    built = build_models(spark, NoticeStore(spark, store_path).read(), marts_dir, as_of, report.rows_stored)
+    built = build_models(spark, NoticeStore(spark, store_path).read(), marts_dir, as_of, report.rows_stored, store_path)
     return RunResult(report, built)

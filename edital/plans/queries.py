@@ -28,15 +28,15 @@ from edital.operators import approx, entities, quality, reports, text_mining, ve
 from edital.operators.cleaning import clean_notices as clean
 from edital.operators.cleaning import payload_coercion_report as coercion_report
 from edital.operators.cleaning import payload_text_fields
-from edital.operators.marts import MARTS
 from edital.operators.models import enrich_notices, stage_notices
 from edital.plans.ask import TOP_MODALITY_BY_VALUE, ask_marts
-from edital.plans.build import ENRICHED_VIEW, STAGED_VIEW, build_models, read_mart, resolve_as_of
+from edital.plans.build import build_models, read_mart, resolve_as_of, write_mart
 from edital.plans.pipeline import load_full, load_incremental, load_lines_incremental, load_sample, run_pipeline
 from edital.session import new_folder
 from edital.sources.lines import quarantine_lines, read_notice_lines as lines_to_rows
 from edital.sources.notices import extract_by_state, read_lines, read_source, read_stored, sort_by_id
 from edital.sources.store import NoticeStore
+from edital.sources.views import ENRICHED_VIEW, STAGED_VIEW, publish_views
 from edital.streaming import jobs as streams
 
 DEFAULT_KEYWORDS = "medicamento,combustivel,merenda,pavimentacao"
@@ -215,21 +215,19 @@ def amount_revisions_between_collections(spark: SparkSession, tables_dir: str) -
 
 def build_staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staged notices, published as a view over the stored table."""
-    _staged(spark, tables_dir).createOrReplaceTempView(STAGED_VIEW)
+    publish_views(spark, _raw(spark, tables_dir), as_of(spark))
     return spark.table(STAGED_VIEW)
 
 
 def build_enriched_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched notices, published as a view over the staging view."""
-    build_staging_view(spark, tables_dir)
-    enrich_notices(spark.table(STAGED_VIEW), as_of(spark)).createOrReplaceTempView(ENRICHED_VIEW)
+    publish_views(spark, _raw(spark, tables_dir), as_of(spark))
     return spark.table(ENRICHED_VIEW)
 
 
 def _mart(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    build, _ = MARTS[name]
     folder = new_folder(spark, "marts")
-    build(_enriched(spark, tables_dir)).write.mode("overwrite").parquet(f"{folder}/{name}")
+    write_mart(folder, name, _enriched(spark, tables_dir))
     return read_mart(spark, folder, name)
 
 

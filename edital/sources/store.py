@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edital.schemas import RAW_SCHEMA
+from edital.sources.views import refresh_views
 
 
 def _fs(spark: SparkSession, path: str):
@@ -46,6 +47,46 @@ def _children(spark: SparkSession, path: str) -> list[str]:
 GENERATION = re.compile(r"gen-(\d{6})")
 
 
+def generations(spark: SparkSession, path: str) -> list[int]:
+    """Published generation numbers of a stored table, oldest first."""
+    found = [GENERATION.fullmatch(name) for name in _children(spark, path)]
+    return sorted(int(m.group(1)) for m in found if m)
+
+
+def newest_generation(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest generation, or None for a table not yet written."""
+    numbers = generations(spark, path)
+    return f"{path}/gen-{numbers[-1]:06d}" if numbers else None
+
+
+def _rename(spark: SparkSession, pending: str, target: str) -> None:
+    fs, src = _fs(spark, pending)
+    _, dst = _fs(spark, target)
+    # Renaming onto an existing folder would move the source inside it.
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise RuntimeError(f"could not publish {pending} as {target}")
+
+
+def publish_generation(spark: SparkSession, path: str, rows: DataFrame) -> int:
+    """Write ``rows`` as the table's next generation; returns how many there were.
+
+    Readers see the old generation until the new one is whole.
+    """
+    numbers = generations(spark, path)
+    number = (numbers[-1] if numbers else 0) + 1
+    pending = f"{path}/_pending-gen-{number:06d}-{uuid.uuid4().hex[:12]}"
+    seen = Observation()
+    try:
+        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(pending)
+    except Exception:
+        # The hidden generation folder was made by this call; drop what it holds.
+        fs, src = _fs(spark, pending)
+        fs.delete(src, True)
+        raise
+    _rename(spark, pending, f"{path}/gen-{number:06d}")
+    return int(seen.get["rows"])
+
+
 def conform(df: DataFrame) -> DataFrame:
     """The 28 stored columns, selected by name and cast to their types.
 
@@ -77,16 +118,11 @@ class NoticeStore:
 
     def generations(self) -> list[int]:
         """Published generation numbers, oldest first."""
-        found = [GENERATION.fullmatch(name) for name in _children(self.spark, self.path)]
-        return sorted(int(m.group(1)) for m in found if m)
-
-    def _generation_path(self, number: int) -> str:
-        return f"{self.path}/gen-{number:06d}"
+        return generations(self.spark, self.path)
 
     def current(self) -> str | None:
         """Folder of the newest generation, or None for a table not yet loaded."""
-        numbers = self.generations()
-        return self._generation_path(numbers[-1]) if numbers else None
+        return newest_generation(self.spark, self.path)
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -101,12 +137,6 @@ class NoticeStore:
     def count(self) -> int:
         return self.read().count()
 
-    def _publish(self, pending: str, target: str) -> None:
-        fs, src = _fs(self.spark, pending)
-        _, dst = _fs(self.spark, target)
-        if not fs.rename(src, dst):
-            raise RuntimeError(f"could not publish {pending} as {target}")
-
     def replace(self, rows: DataFrame) -> LoadReport:
         """Full load: make ``rows`` the table's contents, as a new generation.
 
@@ -115,19 +145,8 @@ class NoticeStore:
         while the new one is written. The audit compares the rows the write
         saw with a count of the published generation.
         """
-        numbers = self.generations()
-        number = (numbers[-1] if numbers else 0) + 1
-        pending = f"{self.path}/_pending-gen-{number:06d}-{uuid.uuid4().hex[:12]}"
-        seen = Observation("full_load")
-        try:
-            conform(rows).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(pending)
-        except Exception:
-            # The hidden generation folder was made by this call; drop what it holds.
-            fs, src = _fs(self.spark, pending)
-            fs.delete(src, True)
-            raise
-        written = int(seen.get["rows"])
-        self._publish(pending, self._generation_path(number))
+        written = publish_generation(self.spark, self.path, conform(rows))
+        refresh_views(self.spark, self.path, self.read())
         stored = self.count()
         if stored != written:
             raise RuntimeError(f"load audit failed: wrote {written} rows but {stored} are stored")
@@ -174,7 +193,8 @@ class NoticeStore:
             return LoadReport(0, self.count())
         if before_commit is not None:
             before_commit(pending, written)
-        self._publish(pending, f"{current}/append-{batch}")
+        _rename(self.spark, pending, f"{current}/append-{batch}")
+        refresh_views(self.spark, self.path, self.read())
         return LoadReport(written, self.count())
 
     def rewrite(self, rows: DataFrame) -> LoadReport:

@@ -2,12 +2,15 @@ from edital.__main__ import main
 from edital.session import new_folder
 
 
-def test_pipeline_command(spark, odd, capsys):
+def test_pipeline_and_ask_commands(spark, odd, capsys):
+    marts = new_folder(spark, "cli-marts")
     code = main(["pipeline", "--source", odd + "/notice_source.parquet", "--store", new_folder(spark, "cli-store"),
-                 "--marts", new_folder(spark, "cli-marts"), "--as-of", "2025-06-30"])
+                 "--marts", marts, "--as-of", "2025-06-30"])
     out = capsys.readouterr().out
     assert "not_null" in out and "loaded" in out
     assert code in (0, 1)
+    assert main(["ask", "--marts", marts, "select count(*) > 0 as found from mart_por_uf"]) == 0
+    assert capsys.readouterr().out.strip() == '{"found":true}'
 
 
 def test_job_command(spark, odd):

@@ -2,9 +2,15 @@ import json
 import unicodedata
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from edital.functions.json_text import is_json
 from edital.operators import marts, reports
-from edital.operators.cleaning import clean_notices
+from edital.operators.cleaning import clean_notices, payload_text_fields
+from edital.operators.entities import agency_entity_groups
 from edital.operators.models import enrich_notices, stage_notices
+from edital.operators.quality import source_schema_validation
+from edital.operators.reports import agency_entity_summary
 from edital.schemas import SOURCE_SCHEMA
 from edital.session import new_folder
 from edital.sources.store import NoticeStore, conform
@@ -91,3 +97,31 @@ def test_top_agencies_in_a_hot_state_match_a_plain_sort(spark):
         ranked = sorted((cnpj for u, cnpj in totals if u == uf), key=lambda c: (-totals[(uf, c)], c))[:10]
         want += [(uf, i + 1, c) for i, c in enumerate(ranked)]
     assert got == want
+
+
+def test_single_quotes_and_control_characters_are_not_json(spark):
+    # Made-up texts; the odd ones are spelled as no JSON writer would.
+    texts = {"{'id': 1}": False, '{"a": "x\ty"}': False, '{"a": "x\x00y"}': False, '{"a": "it\'s \\"so\\""}': True,
+             '{"a": "\\\\"}': True, '{"a":\t1}': True, '{"a": "b", \'c"d\': "e"}': False, '"x"': True}
+    df = spark.createDataFrame(list(texts.items()), "t string, ok boolean")
+    assert [r["t"] for r in df.where(is_json("t") != F.col("ok")).collect()] == []
+
+
+def test_white_space_payload_is_no_object(spark):
+    rows = [(1, None, None, "SP", None, " "), (2, None, None, "SP", None, ""), (3, None, None, "SP", None, "{'a': 1}")]
+    report = {r["rule"]: r["failing_rows"] for r in source_schema_validation(spark.createDataFrame(rows, SOURCE_SCHEMA)).collect()}
+    assert (report["payload_missing"], report["payload_not_object"]) == (1, 2)
+
+
+def test_half_a_surrogate_pair_is_replaced(spark):
+    payload = '{"numeroControlePNCP": "a\\ud83d", "processo": "\\ud83d\\ude00"}'
+    row = payload_text_fields(spark.createDataFrame([(1, None, None, "SP", None, payload)], SOURCE_SCHEMA)).first()
+    assert row["numero_controle_pncp"] == "a\ufffd" and row["processo"] == "\U0001f600"
+
+
+def test_an_agency_without_a_name_is_an_entity(spark):
+    staged = spark.createDataFrame(
+        [("1", "Prefeitura", "SP", 1.0), ("2", None, "BA", 2.0)], "orgao_cnpj string, orgao_razao_social string, uf string, valor_total_estimado double"
+    )
+    summary = agency_entity_summary(staged, agency_entity_groups(staged)).collect()
+    assert sorted((r["group_id"], r["valor_total"]) for r in summary) == [("1", 1.0), ("2", 2.0)]

@@ -1,10 +1,12 @@
 import pytest
+from pyspark.errors import ParseException
+from pyspark.sql import functions as F
 
 from edital.operators import marts
 from edital.operators.models import enrich_notices, stage_notices
 from edital.operators.quality import quality_report
 from edital.plans.ask import TOP_MODALITY_BY_VALUE, ask_marts
-from edital.plans.build import build_models, read_mart
+from edital.plans.build import build_models, read_mart, write_mart
 from edital.plans.pipeline import run_pipeline
 from edital.session import new_folder
 from edital.sources.notices import read_source, read_stored
@@ -61,6 +63,60 @@ def test_ask_sees_only_the_marts(spark, odd):
     assert params["n"] == len(read_mart(spark, folder, "mart_por_uf").collect())
 
 
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "select * from global_temp.caller_shared_view",
+        "select * from caller_saved_table",
+        "select (select max(id) from caller_saved_table) as m from mart_por_uf",
+        "with caller_saved_table as (select 1 as id) select * from caller_saved_table",
+        "select * from parquet.`{marts}/mart_por_uf`",
+        "select * from identifier('caller_saved_table')",
+        "show tables",
+    ],
+)
+def test_ask_refuses_everything_else(spark, odd, sql):
+    folder = new_folder(spark, "test-marts")
+    spark.range(1).createOrReplaceGlobalTempView("caller_shared_view")
+    spark.sql(f"create table if not exists caller_saved_table (id bigint) using parquet location '{folder}/saved'")
+    with pytest.raises((PermissionError, ParseException)):
+        ask_marts(spark, folder, sql.replace("{marts}", folder))
+
+
+def test_ask_joins_marts_and_named_queries(spark, odd):
+    folder = new_folder(spark, "test-marts")
+    build_models(spark, read_stored(spark, odd + "/notice_raw.parquet"), folder, "2025-06-30")
+    sql = """with big as (select uf from mart_por_uf where total_licitacoes > 0), other as (select uf from big)
+             select count(distinct o.uf) as n from mart_por_orgao o join other using (uf)"""
+    states = {r["uf"] for r in read_mart(spark, folder, "mart_por_uf").collect() if r["uf"] is not None}
+    assert ask_marts(spark, folder, sql).first()["n"] == len(states)
+
+
+def test_views_follow_the_stored_table(spark, odd):
+    raw = read_stored(spark, odd + "/notice_raw.parquet").where("id is not null").dropDuplicates(["id"])
+    store = NoticeStore(spark, new_folder(spark, "test-store"))
+    low = raw.where("id % 2 = 0")
+    store.replace(low)
+    build_models(spark, store.read(), new_folder(spark, "test-marts"), "2025-06-30", store_path=store.path)
+
+    def ids(view):
+        return sorted(r[0] for r in spark.table(view).select("licitacao_id").collect())
+
+    for change, want in [(lambda: None, low), (lambda: store.append_new_ids(raw), raw), (lambda: store.replace(low), low)]:
+        change()
+        expected = sorted(r[0] for r in want.select("id").collect())
+        assert ids("st_licitacoes") == expected and ids("int_licitacoes_enriquecidas") == expected
+
+
+def test_a_stopped_mart_rebuild_leaves_the_old_mart(spark, odd):
+    enriched = enrich_notices(stage_notices(read_stored(spark, odd + "/notice_raw.parquet")), "2025-06-30")
+    folder = new_folder(spark, "test-marts")
+    rows = write_mart(folder, "mart_por_uf", enriched)
+    with pytest.raises(Exception, match="stopped"):
+        write_mart(folder, "mart_por_uf", enriched.withColumn("uf", F.raise_error(F.lit("stopped")).cast("string")))
+    assert read_mart(spark, folder, "mart_por_uf").count() == rows
+
+
 def test_empty_source_gives_empty_tables_and_passing_checks(spark):
     from edital.schemas import SOURCE_SCHEMA
 
