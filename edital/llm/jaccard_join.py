@@ -34,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edital.llm.words import WordHashes, lists, sequence_hashes, small_batches
+from edital.llm.words import lists, sequence_hashes, small_batches, text_word_hashes
 from edital.operators.components import connected_components
 
 #: Shingles in a region that one task joins, and pivots that cut a larger one.
@@ -55,10 +55,11 @@ def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
 
 def _sets(shingles: int, made: Callable[[list, list], pa.RecordBatch]) -> Callable[[Batches], Batches]:
     def rows(batches: Batches) -> Batches:
-        hashes = WordHashes()
         for batch in small_batches(batches):
             ids, texts = (c.to_pylist() for c in batch.columns)
-            yield made(ids, [shingle_set(hashes.of(t.lower().split()), shingles) for t in texts])
+            words, sizes = text_word_hashes(texts, fold=True)
+            ends = np.cumsum(sizes)
+            yield made(ids, [shingle_set(words[end - size : end], shingles) for end, size in zip(ends, sizes)])
 
     return rows
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edital.llm.words import WordHashes, mix, sequence_hashes, slices, small_batches
+from edital.llm.words import mix, sequence_hashes, slices, sliding_minimum, small_batches, text_word_hashes
 
 ANCHOR = 4
 #: A path in one number: start * PACK + count of windows. Counts are smaller than this.
@@ -37,31 +37,42 @@ PACK = 1024
 Batches = Iterator[pa.RecordBatch]
 
 
-def _paths(words: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(anchor, path, start, count) of each run of windows with the same anchor."""
-    windows = sequence_hashes(words, length)
-    if not len(windows):
-        return (np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
-    short = sequence_hashes(words, min(ANCHOR, length))
-    inside = np.lib.stride_tricks.sliding_window_view(short, len(short) - len(windows) + 1)
-    place = inside.argmin(axis=1) + np.arange(len(windows))
-    starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    counts = np.diff(np.r_[starts, len(windows)])
-    last = windows[starts + counts - 1]
-    path = mix(windows[starts] * np.uint64(0x9E3779B97F4A7C15) + last) + counts.astype(np.uint64)
-    return short[place[starts]], path, starts, counts
+def _windows(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """(anchor, window, row, start) of every window of a batch of texts, in order.
+
+    The words of all texts stand in one array, so that numpy works on a whole batch.
+    """
+    words, sizes = text_word_hashes(texts)
+    windows, short = sequence_hashes(words, length), min(ANCHOR, length)
+    anchors = sliding_minimum(sequence_hashes(words, short), length - short + 1)
+    row = np.repeat(np.arange(len(texts)), sizes)
+    inside = np.flatnonzero(row[: len(windows)] == row[length - 1 :])
+    row = row[inside]
+    return anchors[inside], windows[inside], row, inside - (np.cumsum(sizes) - sizes)[row]
+
+
+def _runs(anchors: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First index and length of each run of windows of one text with the same anchor."""
+    new = np.ones(len(row), bool)
+    new[1:] = (anchors[1:] != anchors[:-1]) | (row[1:] != row[:-1])
+    first = np.flatnonzero(new)
+    counts = np.diff(first, append=len(row))
+    if len(counts) and counts.max() >= PACK:
+        # Words repeated over and over: such a run is cut at fixed distances from its start.
+        new |= (np.arange(len(row)) - np.repeat(first, counts)) % (PACK // 2) == 0
+        first = np.flatnonzero(new)
+        counts = np.diff(first, append=len(row))
+    return first, counts
 
 
 def _path_rows(length: int) -> Callable[[Batches], Batches]:
     def rows(batches: Batches) -> Batches:
-        hashes = WordHashes()
         for batch in small_batches(batches):
-            ids, found = [], []
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found.append(_paths(hashes.of(text.split()), length))
-                ids.append(np.full(len(found[-1][0]), row))
-            anchor, path, start, count = (np.concatenate(x) for x in zip(*found))
-            columns = [anchor.view(np.int64), path.view(np.int64), np.concatenate(ids).astype(np.int64), start, count.astype(np.int32)]
+            ids = batch.column(0).to_numpy()
+            anchors, windows, row, start = _windows(batch.column(1).to_pylist(), length)
+            first, counts = _runs(anchors, row)
+            path = mix(windows[first] * np.uint64(0x9E3779B97F4A7C15) + windows[first + counts - 1]) + counts.astype(np.uint64)
+            columns = [anchors[first].view(np.int64), path.view(np.int64), ids[row[first]], start[first], counts.astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "path", "id", "start", "count"])
 
     return rows
@@ -71,18 +82,18 @@ def _window_rows(length: int) -> Callable[[Batches], Batches]:
     """The single windows of the branching paths, given as (id, text, paths)."""
 
     def rows(batches: Batches) -> Batches:
-        hashes = WordHashes()
         for batch in small_batches(batches):
-            out = [(np.empty(0, np.int64),) * 4]
-            for row, text, paths in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), slices(batch["branching"])):
-                words = hashes.of(text.split())
-                windows, short = sequence_hashes(words, length), sequence_hashes(words, min(ANCHOR, length))
-                inside = np.lib.stride_tricks.sliding_window_view(short, len(short) - len(windows) + 1)
-                counts = paths % PACK
-                at = np.repeat(paths // PACK - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                out.append((inside[at].min(axis=1).view(np.int64), windows[at].view(np.int64), np.full(len(at), row), at))
-            arrays = [pa.array(np.concatenate(x)) for x in zip(*out)]
-            yield pa.RecordBatch.from_arrays(arrays, ["anchor", "window", "id", "start"])
+            if not batch.num_rows:
+                continue
+            ids, paths = batch["id"].to_numpy(), list(slices(batch["branching"]))
+            anchors, windows, row, start = _windows(batch["text"].to_pylist(), length)
+            held = np.bincount(row, minlength=len(ids))
+            flat = np.concatenate(paths)
+            counts = flat % PACK
+            begin = flat // PACK + np.repeat(np.cumsum(held) - held, [len(p) for p in paths])
+            at = np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            columns = [anchors[at].view(np.int64), windows[at].view(np.int64), ids[row[at]], start[at]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "window", "id", "start"])
 
     return rows
 

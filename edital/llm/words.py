@@ -35,6 +35,52 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """1, base, base**2, ... modulo 2**64."""
+    out = np.full(count, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
+def text_word_hashes(texts: list[bytes], fold: bool = False, block: int = 1 << 19) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in one array, and how many each text has.
+
+    A word's hash is a polynomial of its bytes, taken from running sums, so no word
+    becomes a Python object. ``fold`` hashes A-Z like a-z. The text is read in blocks
+    of about ``block`` bytes that end at white space, which bounds the memory.
+    """
+    codes = mix(mix(np.arange(1, 257, dtype=np.uint64) * _MIX_A))
+    if fold:
+        codes[65:91] = codes[97:123]
+    data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+    space = np.zeros(256, bool)
+    space[[32, 9, 10, 11, 12, 13]] = True
+    found, starts, at = [], [], 0
+    up, down = _powers(int(_MIX_A), block), _powers(pow(int(_MIX_A), -1, 2**64), block)
+    while at < len(data):
+        size = block
+        while True:
+            blank = space[data[at : at + size]]
+            gaps = np.flatnonzero(blank)
+            if len(gaps) or at + size >= len(data):
+                break
+            size *= 2  # one word longer than the block
+        used = int(gaps[-1]) + 1 if len(gaps) else len(blank)
+        if used > len(up):
+            up, down = _powers(int(up[1]), used), _powers(int(down[1]), used)
+        edges = np.flatnonzero(np.diff(blank[:used], prepend=True, append=True))
+        first, last = edges[::2], edges[1::2]
+        sums = np.zeros(used + 1, np.uint64)
+        np.cumsum(codes[data[at : at + used]] * up[:used], out=sums[1:])
+        found.append(mix((sums[last] - sums[first]) * down[first]))
+        starts.append(first + at)
+        at += used
+    if not found:
+        return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
+    begins = np.cumsum([0] + [len(text) + 1 for text in texts])
+    return np.concatenate(found), np.diff(np.searchsorted(np.concatenate(starts), begins))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits."""
     values = values ^ (values >> np.uint64(31))
@@ -43,14 +89,32 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every run of ``length`` consecutive words, by start."""
-    count = len(words) - length + 1
-    if count <= 0:
+    """Hash of every run of ``length`` consecutive words, by start.
+
+    A polynomial of the word hashes, put together from runs of 1, 2, 4, ... words.
+    """
+    if len(words) < length:
         return words[:0]
-    out = words[:count].copy()
-    for j in range(1, length):
-        out = out * _MIX_A + words[j : j + count]
-    return mix(out)
+    out, done = np.zeros(len(words) + 1, np.uint64), 0
+    part, size, factor = words, 1, int(_MIX_A)
+    while True:
+        if length & size:
+            out = out[: len(part) - done] * np.uint64(factor) + part[done:]
+            done += size
+        if done == length:
+            return mix(out)
+        part = part[:-size] * np.uint64(factor) + part[size:]
+        size, factor = 2 * size, factor * factor % 2**64
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Least of every ``width`` consecutive values, by start."""
+    size = 1
+    while 2 * size <= width:
+        values = np.minimum(values[:-size], values[size:])
+        size *= 2
+    rest = width - size
+    return np.minimum(values[: max(0, len(values) - rest)], values[rest:])
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:

@@ -43,3 +43,7 @@ def test_mixed_passages(spark):
 
 def test_empty_table(spark):
     check(spark, [])
+
+
+def test_one_word_over_and_over(spark):
+    check(spark, [(1, "no " * 3000 + "end"), (2, "so " + "no " * 2500), (3, "no " * 12)])
