@@ -34,6 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edital.llm.checkpoints import checkpointed
 from edital.llm.words import lists, sequence_hashes, small_batches, text_word_hashes
 from edital.operators.components import connected_components
 
@@ -165,10 +166,10 @@ def _region_links(members: DataFrame, percent: int) -> DataFrame:
     sets = members.select("id", "shingles")
     while True:
         sizes = places.groupBy("region").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("docs"))
-        placed = places.join(sizes.where("docs > 1"), "region").checkpoint()
+        placed = checkpointed(places.join(sizes.where("docs > 1"), "region"))
         fits = (F.col("total") <= REGION) | F.col("tile") | (F.col("docs") <= 2)
         small = placed.where(fits).join(sets, "id").select("region", "id", "shingles")
-        done.append(small.groupBy("region").applyInPandas(joined, "a long, b long").checkpoint())
+        done.append(checkpointed(small.groupBy("region").applyInPandas(joined, "a long, b long")))
         large = placed.where(~fits)
         if large.isEmpty():
             break
@@ -186,11 +187,10 @@ def _region_links(members: DataFrame, percent: int) -> DataFrame:
             .groupBy("region", "part")
             .applyInPandas(measured, "region long, id long, next array<int>")
         )
-        moved = (
+        moved = checkpointed(
             cells.join(large.select("region", "id", "n", F.col("total").alias("before")), ["region", "id"])
             .select("id", "n", "before", "region", F.explode("next").alias("cell"))
             .withColumn("region", F.xxhash64("region", "cell"))
-            .checkpoint()
         )
         after = moved.groupBy("region").agg(F.sum("n").alias("after"))
         known = moved.join(after, "region")
@@ -223,21 +223,20 @@ def jaccard_components(
     texts = documents.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text")
     )
-    described = texts.mapInArrow(_sets(shingles, _described), "id long, n long, digest long").checkpoint()
+    described = checkpointed(texts.mapInArrow(_sets(shingles, _described), "id long, n long, digest long"))
     classes = described.where("n > 0").groupBy("n", "digest").agg(F.min("id").alias("id"))
 
     owners = texts.mapInArrow(_sets(shingles, _quarter), "shingle long, digest long").groupBy("shingle").agg(
         F.min("digest").alias("digest"), F.max("digest").alias("high")
     )
     alone = owners.where("digest = high").groupBy("digest").agg(F.count(F.lit(1)).alias("alone"))
-    possible = (
+    possible = checkpointed(
         classes.join(alone, "digest", "left")
         .where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n"))
         .select("id", "n")
-        .checkpoint()
     )
     sets = texts.join(possible.select("id"), "id", "left_semi").mapInArrow(_sets(shingles, _whole), "id long, shingles array<long>")
-    sets = sets.join(possible, "id").checkpoint()
+    sets = checkpointed(sets.join(possible, "id"))
 
     held = sets.select("id", F.explode("shingles").alias("shingle"))
     counts = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
@@ -246,13 +245,12 @@ def jaccard_components(
     rank = F.shiftleft(F.least("holders", F.lit(32767)), 48).bitwiseOR(F.shiftrightunsigned("shingle", 16))
     size = F.size("ranked")
     rarest = size - F.ceil(size * percent / 100).cast("int") + 1
-    prefixes = (
+    prefixes = checkpointed(
         held.join(counts, "shingle")
         .groupBy("id")
         .agg(F.array_sort(F.collect_list(rank)).alias("ranked"))
         .select("id", F.explode(F.slice("ranked", F.lit(1), rarest)).alias("shingle"))
         .where(F.shiftright("shingle", 48) > 1)
-        .checkpoint()
     )
     lowest = prefixes.groupBy("shingle").agg(F.min("id").alias("b"))
     stars = prefixes.join(lowest, "shingle").where("id <> b").select(F.col("id").alias("a"), "b").distinct()

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edital.llm.checkpoints import checkpointed
 from edital.llm.words import mix, sequence_hashes, slices, sliding_minimum, small_batches, text_word_hashes
 
 ANCHOR = 4
@@ -147,7 +148,7 @@ def remove_repeated_passages(
         .select("anchor", "first", (F.col("low") != F.col("high")).alias("branches"))
     )
     path = F.col("start") * PACK + F.col("count")
-    found = (
+    found = checkpointed(
         places.select("anchor", "id", "start", "count")
         .join(shared, "anchor")
         .where("branches or first < id")
@@ -156,7 +157,6 @@ def remove_repeated_passages(
             F.collect_list(F.when(~F.col("branches"), path)).alias("whole"),
             F.collect_list(F.when(F.col("branches"), path)).alias("branching"),
         )
-        .checkpoint()
     )
     branching = texts.join(found.where(F.size("branching") > 0).select("id", "branching"), "id")
     windows = branching.select("id", "text", "branching").mapInArrow(
