@@ -56,20 +56,25 @@ class ToxicityModel:
     def words(self, text: str) -> set[str]:
         return {self.restorer.word(t) for t in set(text.split())} | set(self.restorer.spaced_words(text))
 
+    def _text_features(self, text: str) -> set[str]:
+        return set().union(*map(_features, self.words(text)))
+
     def fit(self, texts: list[str], toxic: list[int]) -> None:
-        found: dict[str, tuple[set[str], int]] = {}
+        found: dict[str, int] = {}
         for text, label in zip(texts, toxic):  # copies count once
-            found.setdefault(text, (set().union(*map(_features, self.words(text))), label))
-        seen: tuple[Counter, Counter] = (Counter(), Counter())
-        for features, label in found.values():
-            seen[label].update(features)
-        clean, bad = (max(1, sum(label == k for _, label in found.values())) for k in (0, 1))
-        for feature, n in seen[1].items():
-            weight = np.log((n + 0.5) / (bad + 1)) - np.log((seen[0][feature] + 0.5) / (clean + 1))
-            if n >= 4 and weight >= 2:
+            found.setdefault(text, label)
+        # Only features of toxic texts can get a weight, so clean texts count no others.
+        seen = Counter(f for text, label in found.items() if label for f in self._text_features(text))
+        common = {feature: n for feature, n in seen.items() if n >= 4}
+        plain = Counter(f for text, label in found.items() if not label for f in self._text_features(text) & common.keys())
+        bad = max(1, sum(found.values()))
+        clean = max(1, len(found) - sum(found.values()))
+        for feature, n in common.items():
+            weight = np.log((n + 0.5) / (bad + 1)) - np.log((plain[feature] + 0.5) / (clean + 1))
+            if weight >= 2:
                 self.weights[feature] = float(weight)
         x = np.array([self.summary(text) for text in found]).reshape(-1, 4)
-        y = np.array([label for _, label in found.values()], float)
+        y = np.array(list(found.values()), float)
         for _ in range(30):  # Newton steps with a small ridge
             p = 1 / (1 + np.exp(-x @ self.logistic))
             slope = x.T @ (y - p) - 0.1 * self.logistic
