@@ -8,6 +8,8 @@ shuffle: cleaning is one narrow projection per input partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import json
 
 import pandas as pd
@@ -60,11 +62,12 @@ def _typed(name: str) -> Column:
     return c.alias(name)
 
 
-def clean_notices(source: DataFrame, on_bad_payload: str = "null") -> DataFrame:
+def clean_notices(source: DataFrame, on_bad_payload: str = "null", keep: Sequence[str] = ()) -> DataFrame:
     """Collected notices (six columns) to the 28 cleaned, typed columns.
 
     One output row per input row, repeats kept. ``dados_json`` may be JSON
-    text or an already-parsed struct with the payload's field names.
+    text or an already-parsed struct with the payload's field names. Columns
+    named in ``keep`` follow unchanged.
     """
     payload_type = source.schema["dados_json"].dataType
     if isinstance(payload_type, T.StructType):
@@ -78,8 +81,9 @@ def clean_notices(source: DataFrame, on_bad_payload: str = "null") -> DataFrame:
         "uf",
         "objeto",
         parsed.alias("_payload"),
-    ).select("id", "data_coleta", "identificador_certame", "uf", "objeto", *flatten_payload(F.col("_payload")))
-    return flat.select(*[_typed(name) for name in RAW_COLUMNS])
+        *keep,
+    ).select("id", "data_coleta", "identificador_certame", "uf", "objeto", *flatten_payload(F.col("_payload")), *keep)
+    return flat.select(*[_typed(name) for name in RAW_COLUMNS], *keep)
 
 
 def payload_text_fields(source: DataFrame) -> DataFrame:

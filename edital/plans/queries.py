@@ -24,7 +24,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edital.operators import approx, entities, quality, reports, text_mining, versions
+from edital.operators import approx, entities, history, quality, reports, text_mining, versions
 from edital.operators.cleaning import clean_notices as clean
 from edital.operators.cleaning import payload_coercion_report as coercion_report
 from edital.operators.cleaning import payload_text_fields
@@ -63,6 +63,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lines(spark, table_path(tables_dir, "notice_lines"))
 
 
+def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.collected_versions(
+        _raw(spark, tables_dir), _source(spark, tables_dir), lines_to_rows(_lines(spark, tables_dir))
+    )
+
+
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_notices(_raw(spark, tables_dir))
 
@@ -390,6 +396,16 @@ def agency_entity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Text, entities and approximations ---------------------------------------
 
 
+def notice_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of equal status, amounts and deadline of each notice, from all collections."""
+    return history.notice_change_history(_versions(spark, tables_dir))
+
+
+def missing_notice_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in agencies' running numbers: notices that are still to be collected."""
+    return history.missing_notice_numbers(_versions(spark, tables_dir))
+
+
 def keyword_match_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notices whose description mentions a watched keyword (accents and case ignored)."""
     words = [w.strip() for w in spark.conf.get("spark.edital.keywords", DEFAULT_KEYWORDS).split(",") if w.strip()]
