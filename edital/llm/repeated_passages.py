@@ -72,7 +72,9 @@ def _path_rows(length: int) -> Callable[[Batches], Batches]:
             ids = batch.column(0).to_numpy()
             anchors, windows, row, start = _windows(batch.column(1).to_pylist(), length)
             first, counts = _runs(anchors, row)
-            path = mix(windows[first] * np.uint64(0x9E3779B97F4A7C15) + windows[first + counts - 1]) + counts.astype(np.uint64)
+            # Every window counts, with its place: where an anchor recurs, the ends don't cover the middle.
+            offset = (np.arange(len(windows)) - np.repeat(first, counts)).astype(np.uint64)
+            path = np.add.reduceat(mix(windows + offset * np.uint64(0x9E3779B97F4A7C15)), first)
             columns = [anchors[first].view(np.int64), path.view(np.int64), ids[row[first]], start[first], counts.astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "path", "id", "start", "count"])
 

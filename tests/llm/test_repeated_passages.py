@@ -47,3 +47,14 @@ def test_empty_table(spark):
 
 def test_one_word_over_and_over(spark):
     check(spark, [(1, "no " * 3000 + "end"), (2, "so " + "no " * 2500), (3, "no " * 12)])
+
+
+def test_repetitive_texts_that_differ_in_one_middle_word(spark):
+    rows = []
+    for i in range(300):
+        phrase = [f"p{i}w{k}" for k in range(5 + i % 5)]
+        words = phrase * 12
+        rows.append((2 * i, " ".join(words)))
+        words[len(words) // 2] = f"changed{i}"
+        rows.append((2 * i + 1, " ".join(words)))
+    check(spark, rows)
