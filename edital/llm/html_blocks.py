@@ -6,8 +6,9 @@ import html
 import re
 from dataclasses import dataclass
 
-#: Elements whose content is never text of the page.
-HIDDEN = "script|style|template|noscript|iframe|svg|title|select|option|textarea|button|object|canvas|math"
+#: Elements whose content is never text of the page. Those of the second kind may close themselves.
+HIDDEN = "script|style|template|noscript|iframe|title|select|textarea|button|object|canvas"
+HIDDEN_OR_EMPTY = "svg|math"
 #: Elements that start and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -18,9 +19,13 @@ BLOCKS = frozenset(
 CLOSED_BY_NEXT = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}}
 _VOID = {"hr"}
 
+_ATTRIBUTES = r"""(?=[\s/>])(?:"[^"]*"|'[^']*'|[^'">])*+"""
+#: An option needs no end tag: it also ends where another option, a block or its list starts or ends.
+_AFTER_OPTION = rf"</?(?:option|optgroup|datalist|select|{'|'.join(sorted(BLOCKS))})(?=[\s/>])"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(?:({HIDDEN}){_ATTRIBUTES}|({HIDDEN_OR_EMPTY}){_ATTRIBUTES}(?<!/))>.*?(?:</(?:\1|\2)\s*>|\Z)"
+    rf"|<option{_ATTRIBUTES}>.*?(?={_AFTER_OPTION}|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(class|id|role|itemprop|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
@@ -69,15 +74,15 @@ def page_blocks(page: str) -> list[Block]:
     for found in _MARKUP.finditer(page):
         text(at, found.start())
         at = found.end()
-        tag = (found[3] or "").lower()
+        tag = (found["tag"] or "").lower()
         if tag == "a":
-            links = 0 if found[2] else 1
+            links = 0 if found["end"] else 1
         elif tag == "br":
             held.append(" ")
         elif tag in BLOCKS:
             flush()
             names = [name for name, _ in stack]
-            if found[2]:
+            if found["end"]:
                 if tag in names:
                     del stack[len(names) - 1 - names[::-1].index(tag) :]
                 continue
@@ -91,7 +96,7 @@ def page_blocks(page: str) -> list[Block]:
                         del stack[k:]
                         break
             if tag not in _VOID:
-                stack.append((tag, _described(tag, found[4] or "")))
+                stack.append((tag, _described(tag, found["attributes"] or "")))
     text(at, len(page))
     flush()
     return blocks
