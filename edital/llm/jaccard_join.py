@@ -103,7 +103,7 @@ class _Region:
         return np.add.reduceat(hits, self.starts[low:high] - self.starts[low], dtype=np.int64)
 
 
-def _links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def _links(ids: np.ndarray, sets: list[np.ndarray], percent: float) -> list[tuple[int, int]]:
     """Links that connect what is connected: at most one less than there are sets."""
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, region = ids[order], _Region([sets[k] for k in order])
@@ -141,7 +141,7 @@ def _cells(distances: np.ndarray, between: np.ndarray, radius: float) -> list[li
     return [[apart[c] for c in np.flatnonzero(j)] + [-1] * bool(r) for j, r in zip(joined, rest)]
 
 
-def _region_links(members: DataFrame, percent: int) -> DataFrame:
+def _region_links(members: DataFrame, percent: float) -> DataFrame:
     """Links (a, b) from members (region, id, n, shingles), region by region."""
     spark = members.sparkSession
     radius = 1 - percent / 100
@@ -210,7 +210,7 @@ def _region_links(members: DataFrame, percent: int) -> DataFrame:
 
 
 def jaccard_components(
-    documents: DataFrame, shingles: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, shingles: int = 3, percent: float = 90, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Documents connected by shingle sets with 100 * intersection >= percent * union.
 

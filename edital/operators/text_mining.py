@@ -58,33 +58,23 @@ def top_object_terms(staged: DataFrame, k: int = 20, min_length: int = 3) -> Dat
     return counts.orderBy(F.col("notice_count").desc(), F.col("term").asc()).limit(k)
 
 
-def _seeded_hash(seed: int):
-    # One-argument lambda: a two-argument one would receive the element index.
-    return lambda term: F.xxhash64(term, F.lit(seed))
-
-
 def near_duplicate_objects(
     staged: DataFrame,
     threshold: float = 0.8,
-    bands: int = 6,
-    rows_per_band: int = 3,
     min_length: int = 3,
 ) -> DataFrame:
     """Notices of one agency whose descriptions are nearly the same.
 
     Jaccard similarity over folded description terms. Identical texts of an
-    agency collapse to one text first. MinHash signatures split into
-    ``bands`` bands of ``rows_per_band`` hashes; texts sharing a band bucket
-    are linked to the bucket's smallest text (a star, never all pairs), each
-    link is kept only if its exact Jaccard similarity reaches
-    ``threshold``, and clusters are the connected components of the kept
-    links. Output: one row per notice in a cluster of two or more notices,
+    agency collapse to one text first. Every two texts of an agency whose
+    similarity reaches ``threshold`` end in one cluster: the join is exact and
+    goes by the rarest terms, and clusters are the connected components of
+    its links. Output: one row per notice in a cluster of two or more notices,
     with orgao_cnpj, cluster_id, cluster_size (notices) and the similarity
     of its text to the cluster's first text.
     """
-    from edital.operators.components import connected_components
+    from edital.llm.jaccard_join import jaccard_components
 
-    hashes = bands * rows_per_band
     base = staged.where(F.col("orgao_cnpj").isNotNull() & F.col(TEXT).isNotNull()).select(
         "orgao_cnpj", "licitacao_id", terms(TEXT, min_length).alias("t")
     ).where(F.size("t") > 0)
@@ -93,37 +83,18 @@ def near_duplicate_objects(
         .distinct()
         .withColumn("text_id", F.xxhash64("orgao_cnpj", F.array_join("t", " ")))
     )
-    signature = F.array(*[F.array_min(F.transform("t", _seeded_hash(seed))) for seed in range(hashes)])
-    signed = texts.select("orgao_cnpj", "text_id", signature.alias("sig"))
-    buckets = signed.select(
-        "orgao_cnpj",
-        "text_id",
-        F.posexplode(
-            F.array(*[F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)) for b in range(bands)])
-        ).alias("band", "bucket"),
-    )
-    star = buckets.groupBy("orgao_cnpj", "band", "bucket").agg(F.min("text_id").alias("center"))
-    links = (
-        buckets.join(star, ["orgao_cnpj", "band", "bucket"])
-        .where(F.col("text_id") != F.col("center"))
-        .select("text_id", "center")
-        .distinct()
-    )
-    left = texts.select(F.col("text_id"), F.col("t").alias("ta"))
-    right = texts.select(F.col("text_id").alias("center"), F.col("t").alias("tb"))
-    inter = F.size(F.array_intersect("ta", "tb"))
-    union = F.size(F.array_union("ta", "tb"))
-    kept = (
-        links.join(left, "text_id")
-        .join(right, "center")
-        .where(inter / union >= F.lit(threshold))
-        .select(F.col("text_id").alias("a"), F.col("center").alias("b"))
-    )
-    nodes = texts.select(F.col("text_id").alias("node"))
-    comp = connected_components(nodes, kept)
+    # Each term becomes a word of its agency, so texts of two agencies have nothing in common.
+    words = F.transform("t", lambda term: F.xxhash64("orgao_cnpj", term).cast("string"))
+    comp = jaccard_components(
+        texts.select("text_id", F.array_join(words, " ").alias("words")),
+        shingles=1,
+        percent=round(100 * threshold, 6),
+        id_col="text_id",
+        text_col="words",
+    ).select("text_id", F.col("component_id").alias("component"))
     members = base.select("orgao_cnpj", "licitacao_id", F.array_sort("t").alias("t")).withColumn(
         "text_id", F.xxhash64("orgao_cnpj", F.array_join("t", " "))
-    ).join(comp.withColumnRenamed("node", "text_id"), "text_id")
+    ).join(comp, "text_id")
     sizes = members.groupBy("component").agg(F.count_distinct("licitacao_id").alias("cluster_size"))
     heads = texts.select(F.col("text_id").alias("component"), F.col("t").alias("th"))
     out = members.join(sizes, "component").where(F.col("cluster_size") >= 2).join(heads, "component")

@@ -1,5 +1,6 @@
 import itertools
 import math
+import random
 import re
 from collections import defaultdict
 
@@ -151,9 +152,23 @@ def test_entity_summary_adds_up(spark, odd):
     assert all(r["tax_ids"] == sizes[r["group_id"]] for r in summary)
 
 
-@pytest.mark.parametrize("folder", ["odd", "small"])
+def _varied_texts(spark):
+    # Made-up descriptions of one agency: 60 texts, each with seven versions that differ in a few terms.
+    rng = random.Random(7)
+    rows = []
+    for k in range(480):
+        if k % 8 == 0:
+            first = [f"termo{rng.randrange(400)}" for _ in range(14)]
+        text = list(first)
+        for _ in range(rng.randrange(3)):
+            text[rng.randrange(14)] = f"termo{rng.randrange(400)}"
+        rows.append((k, "A", " ".join(text)))
+    return spark.createDataFrame(rows, "licitacao_id long, orgao_cnpj string, objeto_compra string")
+
+
+@pytest.mark.parametrize("folder", ["odd", "small", None])
 def test_near_duplicates_match_all_pairs(spark, folder, request):
-    staged = _staged(spark, request.getfixturevalue(folder))
+    staged = _staged(spark, request.getfixturevalue(folder)) if folder else _varied_texts(spark)
     texts = defaultdict(dict)
     for r in staged.select("licitacao_id", "orgao_cnpj", "objeto_compra").collect():
         if r["orgao_cnpj"] is None or r["objeto_compra"] is None:
