@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from edital.llm.benchmark_leaks import find_leaks
 from edital.llm.class_language_model import score_texts
 from edital.llm.html_extraction import extract_main_text
 from edital.llm.jaccard_join import jaccard_components
+from edital.llm.lexical_search import search_documents
 from edital.llm.mixing import mix_sources
 from edital.llm.repeated_passages import remove_repeated_passages
+from edital.llm.sequence_packing import pack_documents
 from edital.llm.toxicity import score_toxicity
 from edital.llm.vector_duplicates import near_duplicate_vectors
 
@@ -59,3 +63,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the items."""
     return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document goes in training sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
