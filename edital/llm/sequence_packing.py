@@ -12,75 +12,48 @@ Each packer gets an equal, mixed share of all pieces.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
-from edital.llm.arrow_texts import bounded_batches, text_bytes
+from edital.llm.arrow_texts import bounded_batches
 from edital.llm.checkpoints import checkpointed
 
 PIECES = 20_000  # for one packer
 OPEN = 1_024
 
+# How byte-level BPE vocabularies of this kind split texts into words.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-class ByteLevelIds:
-    """Token ids of texts under a byte-level BPE, with each distinct word encoded once.
 
-    Such a tokenizer never joins a space that follows a letter to what comes before it,
-    so texts can be cut there. The words seen are remembered, up to ``most`` bytes.
+def _byte_characters() -> dict[str, int]:
+    """The characters that stand for bytes in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, the others follow from 256 on.
     """
+    visible = [b for b in range(256) if 0x21 <= b <= 0x7E or b >= 0xA1 and b != 0xAD]
+    others = sorted(set(range(256)) - set(visible))
+    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(others)}
+
 
-    def __init__(self, definition: str, most: int = 1 << 25):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.most = most
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words = pa.array([], pa.large_binary())
-        self.ids = np.empty(0, np.uint32)
-        self.begins = np.zeros(1, np.int64)
-
-    def _learn(self, words: pa.Array) -> None:
-        found = self.tokenizer.encode_batch_fast(words.cast(pa.large_string()).to_pylist(), add_special_tokens=False)
-        ids = [e.ids for e in found]
-        ends = np.cumsum([len(i) for i in ids], dtype=np.int64) + self.begins[-1]
-        self.words = pa.concat_arrays([self.words, words])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for word in ids for i in word), np.uint32)])
-        self.begins = np.concatenate([self.begins, ends])
-
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and how many each text has."""
-        data, begins = text_bytes(texts)
-        if not len(data):
-            return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
-        # Before a space: a visible ASCII character, or one of two bytes that is no white space.
-        cut = np.zeros(len(data), bool)
-        before, lead = data[1:-1], data[:-2]
-        cut[2:] = (data[2:] == 32) & (((before > 32) & (before < 127)) | ((before > 127) & (lead > 0xC2) & (lead < 0xE0)))
-        cut[begins[:-1][np.diff(begins) > 0]] = True
-        starts = np.flatnonzero(cut)
-        offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
-        if self.words.nbytes > self.most:
-            self._forget()
-        known = pc.index_in(words.dictionary, value_set=self.words)
-        if known.null_count:
-            self._learn(words.dictionary.filter(known.is_null()))
-            known = pc.index_in(words.dictionary, value_set=self.words)
-        word = known.to_numpy()[words.indices.to_numpy()]
-        sizes = self.begins[word + 1] - self.begins[word]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.begins[word] - ends + sizes, sizes)]
-        upto = np.append(0, ends)[np.searchsorted(starts, begins)]
-        return ids, np.diff(upto)
+def byte_level_encoding(definition: str) -> tiktoken.Encoding:
+    """A fast encoder with the ids of a tokenizer file (JSON) for byte-level BPE."""
+    parsed = json.loads(definition)
+    model, byte = parsed["model"], _byte_characters()
+    merged = [model["vocab"]["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+    if parsed["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged):
+        raise ValueError("not a byte-level BPE whose ids follow the order of its merges")
+    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token): rank for token, rank in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 class BestFit:
@@ -157,11 +130,12 @@ def pack_documents(
         cut.add("ids", T.ArrayType(T.IntegerType()))
 
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteLevelIds(definition.value)
+        encoding = byte_level_encoding(definition.value)
+        end = np.array([end_id], "<u4")
         for batch in bounded_batches(batches, "text"):
-            ids, counts = encoder.of(batch.column("text"))
-            ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False)
-            row, number, start, length = _pieces(counts + 1, capacity)
+            found = [encoding.encode_to_numpy(text or "", allowed_special="all") for text in batch.column("text").to_pylist()]
+            ids = np.concatenate([part for text in found for part in (text, end)]).astype("<u4", copy=False)
+            row, number, start, length = _pieces(np.array([len(text) + 1 for text in found]), capacity)
             ends = np.cumsum(length)
             sums = [crc32(ids[a:b]) for a, b in zip((ends - length).tolist(), ends.tolist())]
             columns = [batch.column("id").take(pa.array(row)), pa.array(number, pa.int32()), pa.array(start), pa.array(length), pa.array(sums, pa.int64())]
