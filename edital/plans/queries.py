@@ -16,21 +16,26 @@ set them per run:
 - ``spark.edital.sampleFraction``: fraction of the state-stratified sample;
   default 0.1.
 - ``spark.edital.keywords``: comma-separated watch list for keyword search.
+- ``spark.edital.questions``: SQL texts to answer over the marts, as a JSON list.
+- ``spark.edital.database``: where names are published; default licitacoes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from edital.operators import approx, entities, history, quality, reports, text_mining, versions
+from edital.operators import approx, entities, history, payloads, quality, reports, text_mining, versions
 from edital.operators.cleaning import clean_notices as clean
 from edital.operators.cleaning import payload_coercion_report as coercion_report
 from edital.operators.cleaning import payload_text_fields
 from edital.operators.models import enrich_notices, stage_notices
-from edital.plans.ask import TOP_MODALITY_BY_VALUE, ask_marts
+from edital.plans.ask import TOP_MODALITY_BY_VALUE, answer_questions, ask_marts
 from edital.plans.build import build_models, read_mart, resolve_as_of, write_mart
+from edital.plans.catalog import publish_names
 from edital.plans.pipeline import load_full, load_incremental, load_lines_incremental, load_sample, run_pipeline
 from edital.session import new_folder
 from edital.sources.lines import quarantine_lines, read_notice_lines as lines_to_rows
@@ -77,10 +82,11 @@ def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_notices(_staged(spark, tables_dir), as_of(spark))
 
 
-def _store_copy(spark: SparkSession, tables_dir: str) -> NoticeStore:
-    """A writable copy of the stored notice table, to load into."""
+def _store(spark: SparkSession, tables_dir: str) -> NoticeStore:
+    """A stored table to load into that starts from the given one, which stays as it is."""
+    _raw(spark, tables_dir)  # checks the columns
     store = NoticeStore(spark, new_folder(spark, "notice-store"))
-    store.replace(_raw(spark, tables_dir))
+    store.adopt(table_path(tables_dir, "notice_raw"))
     return store
 
 
@@ -111,7 +117,7 @@ def ingest_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the unseen ids of the collected notices to the stored table."""
-    store = _store_copy(spark, tables_dir)
+    store = _store(spark, tables_dir)
     load_incremental(spark, _source(spark, tables_dir), store.path)
     return store.read()
 
@@ -122,7 +128,7 @@ def ingest_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
     The first attempt writes its batch and stops before the commit; the
     rerun must leave the table as one uninterrupted load would.
     """
-    store = _store_copy(spark, tables_dir)
+    store = _store(spark, tables_dir)
 
     def stop(pending: str, rows: int) -> None:
         raise InterruptedError(f"stopped with {rows} rows written to {pending}")
@@ -161,19 +167,34 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_lines_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append a line export's unseen ids to the stored table."""
-    store = _store_copy(spark, tables_dir)
+    store = _store(spark, tables_dir)
     load_lines_incremental(spark, _lines(spark, tables_dir), store.path, new_folder(spark, "quarantine"))
     return store.read()
 
 
 def ingest_successive_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The database extract, then the line export, loaded incrementally."""
-    store = _store_copy(spark, tables_dir)
+    store = _store(spark, tables_dir)
     load_incremental(spark, _source(spark, tables_dir), store.path)
     load_lines_incremental(spark, _lines(spark, tables_dir), store.path, new_folder(spark, "quarantine"))
     return store.read()
 
 
+def compact_stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collected notices loaded month by month, then the small batches merged."""
+    store, source = _store(spark, tables_dir), _source(spark, tables_dir)
+    month = F.date_trunc("month", "data_coleta")
+    for row in source.select(month.alias("month")).distinct().orderBy(F.col("month").asc_nulls_last()).collect():
+        load_incremental(spark, source.where(month.eqNullSafe(F.lit(row["month"]))), store.path)
+    store.compact()
+    return store.read()
+
+
+def payload_path_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the payloads with its types, its frequency and whether it is read."""
+    return payloads.payload_path_inventory(_source(spark, tables_dir))
+
+
 def preview_loaded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A five-row look at the stored table."""
     return reports.preview(_raw(spark, tables_dir))
@@ -193,8 +214,8 @@ def latest_notice_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_latest_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the cleaned extract into a copy of the stored table by control number."""
-    store = _store_copy(spark, tables_dir)
+    """Merge the cleaned extract into the stored table by control number."""
+    store = _store(spark, tables_dir)
     merged, rejected = versions.merge_latest(store.read(), clean(_source(spark, tables_dir)))
     rejected.write.mode("overwrite").parquet(new_folder(spark, "merge-rejected"))
     store.rewrite(merged)
@@ -287,7 +308,7 @@ def run_end_to_end_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_end_to_end_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incremental load, then views, marts and checks; returns the check report."""
-    store = _store_copy(spark, tables_dir)
+    store = _store(spark, tables_dir)
     result = run_pipeline(spark, _source(spark, tables_dir), store.path, new_folder(spark, "marts"), "incremental", as_of(spark))
     return result.build.checks
 
@@ -299,6 +320,34 @@ def ask_marts_question(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ask_marts(spark, folder, TOP_MODALITY_BY_VALUE)
 
 
+def answer_question_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to the SQL texts in ``spark.edital.questions``, or why there are none."""
+    texts = json.loads(spark.conf.get("spark.edital.questions", None) or json.dumps([TOP_MODALITY_BY_VALUE]))
+    folder = new_folder(spark, "marts")
+    build_models(spark, _raw(spark, tables_dir), folder, as_of(spark))
+    return answer_questions(spark, folder, texts)
+
+
+def publish_named_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows behind each published name, before and after a load, as another session reads them."""
+    store, marts = NoticeStore(spark, new_folder(spark, "notice-store")), new_folder(spark, "marts")
+    store.replace(_raw(spark, tables_dir))
+    build_models(spark, store.read(), marts, as_of(spark))
+    database = spark.conf.get("spark.edital.database", "licitacoes")
+    names = publish_names(spark, store, marts, as_of(spark), database)
+    reader = spark.newSession()
+
+    def rows() -> list[int]:
+        return [reader.table(f"{database}.{name}").count() for name, _ in names]
+
+    published = rows()
+    load_incremental(spark, _source(spark, tables_dir), store.path)
+    return spark.createDataFrame(
+        [(name, kind, old, new) for (name, kind), old, new in zip(names, published, rows())],
+        "relation string, kind string, published_rows bigint, current_rows bigint",
+    )
+
+
 # Reports ----------------------------------------------------------------
 
 

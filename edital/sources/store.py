@@ -1,4 +1,4 @@
-"""The stored notice table: full replace, append of unseen ids, rewrite.
+"""The stored notice table: full replace, append of unseen ids, rewrite, compaction.
 
 A stored table is a folder of numbered generations, ``gen-000001``,
 ``gen-000002``, ...; readers see the newest one. A full load or a rewrite
@@ -14,15 +14,17 @@ and can be removed by an operator.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edital.schemas import RAW_SCHEMA
+from edital.sources.names import follow_parts, name_stored_table
 from edital.sources.views import refresh_views
 
 
@@ -67,10 +69,41 @@ def _rename(spark: SparkSession, pending: str, target: str) -> None:
         raise RuntimeError(f"could not publish {pending} as {target}")
 
 
-def publish_generation(spark: SparkSession, path: str, rows: DataFrame) -> int:
+PARTS = "_parts"
+NAMES = "_names"
+
+
+def _write_lines(spark: SparkSession, file: str, lines: Sequence[str]) -> None:
+    fs, path = _fs(spark, file)
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray("\n".join(lines), "utf-8"))
+    finally:
+        out.close()
+
+
+def _read_lines(spark: SparkSession, file: str) -> list[str]:
+    fs, path = _fs(spark, file)
+    if not fs.exists(path):
+        return []
+    stream = fs.open(path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
+    finally:
+        stream.close()
+
+
+def _own_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a Parquet file, or of those directly in a folder."""
+    fs, hpath = _fs(spark, path)
+    return sum(f.getLen() for f in fs.listStatus(hpath) if f.isFile() and not f.getPath().getName().startswith(("_", ".")))
+
+
+def publish_generation(spark: SparkSession, path: str, rows: DataFrame, parts: Sequence[str] = ()) -> int:
     """Write ``rows`` as the table's next generation; returns how many there were.
 
-    Readers see the old generation until the new one is whole.
+    Readers see the old generation until the new one is whole. ``parts`` are folders
+    elsewhere that belong to the new generation, too.
     """
     numbers = generations(spark, path)
     number = (numbers[-1] if numbers else 0) + 1
@@ -78,6 +111,8 @@ def publish_generation(spark: SparkSession, path: str, rows: DataFrame) -> int:
     seen = Observation()
     try:
         rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(pending)
+        if parts:
+            _write_lines(spark, f"{pending}/{PARTS}", parts)
     except Exception:
         # The hidden generation folder was made by this call; drop what it holds.
         fs, src = _fs(spark, pending)
@@ -127,12 +162,42 @@ class NoticeStore:
     def exists(self) -> bool:
         return self.current() is not None
 
-    def read(self) -> DataFrame:
-        """The stored rows of the newest generation, with the 28-column schema."""
+    def parts(self) -> list[str]:
+        """The folders and files that hold the newest generation, in the order they were added."""
         current = self.current()
         if current is None:
+            return []
+        fs, path = _fs(self.spark, current)
+        batches = [s for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith("append-")]
+        batches.sort(key=lambda s: (s.getModificationTime(), s.getPath().getName()))
+        return [*_read_lines(self.spark, f"{current}/{PARTS}"), current, *[f"{current}/{s.getPath().getName()}" for s in batches]]
+
+    def read(self) -> DataFrame:
+        """The stored rows of the newest generation, with the 28-column schema."""
+        parts = self.parts()
+        if not parts:
             return self.spark.createDataFrame([], RAW_SCHEMA)
-        return self.spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", "true").parquet(current)
+        return self.spark.read.schema(RAW_SCHEMA).parquet(*parts)
+
+    def _changed(self) -> None:
+        """Let views and names that follow the table show what it holds now."""
+        refresh_views(self.spark, self.path, self.read)
+        for table in _read_lines(self.spark, f"{self.path}/{NAMES}"):
+            follow_parts(self.spark, table, self.path, self.parts())
+
+    def name(self, table: str) -> None:
+        """Make the table readable as ``table`` in the catalog; later loads keep the name up to date."""
+        name_stored_table(self.spark, table, self.path, self.parts())
+        names = _read_lines(self.spark, f"{self.path}/{NAMES}")
+        if table not in names:
+            _write_lines(self.spark, f"{self.path}/{NAMES}", [*names, table])
+
+    def adopt(self, table: str) -> None:
+        """Start from the Parquet table at ``table``, which stays where it is and is never written."""
+        if self.exists():
+            raise ValueError(f"{self.path} holds a table already")
+        publish_generation(self.spark, self.path, self.spark.createDataFrame([], RAW_SCHEMA), [table])
+        self._changed()
 
     def count(self) -> int:
         return self.read().count()
@@ -146,7 +211,7 @@ class NoticeStore:
         saw with a count of the published generation.
         """
         written = publish_generation(self.spark, self.path, conform(rows))
-        refresh_views(self.spark, self.path, self.read())
+        self._changed()
         stored = self.count()
         if stored != written:
             raise RuntimeError(f"load audit failed: wrote {written} rows but {stored} are stored")
@@ -194,7 +259,7 @@ class NoticeStore:
         if before_commit is not None:
             before_commit(pending, written)
         _rename(self.spark, pending, f"{current}/append-{batch}")
-        refresh_views(self.spark, self.path, self.read())
+        self._changed()
         return LoadReport(written, self.count())
 
     def rewrite(self, rows: DataFrame) -> LoadReport:
@@ -204,3 +269,25 @@ class NoticeStore:
         the one being read, then published by a rename.
         """
         return self.replace(rows)
+
+    def compact(self, target_bytes: int = 256 << 20) -> LoadReport:
+        """Merge the parts smaller than ``target_bytes`` into files of about that size.
+
+        The merged rows and the untouched larger parts make up the next generation, so
+        the work grows with the small batches, not with the table. Rows stay as they
+        are, repeats included. Fewer than two small parts are left alone.
+        """
+        sizes = {part: _own_bytes(self.spark, part) for part in self.parts()}
+        small = [part for part, size in sizes.items() if 0 < size < target_bytes]
+        if len(small) < 2:
+            return LoadReport(0, self.count())
+        before = self.count()
+        files = math.ceil(sum(sizes[part] for part in small) / target_bytes)
+        rows = self.spark.read.schema(RAW_SCHEMA).parquet(*small).coalesce(files)
+        kept = [part for part, size in sizes.items() if size >= target_bytes]
+        written = publish_generation(self.spark, self.path, rows, kept)
+        self._changed()
+        stored = self.count()
+        if stored != before:
+            raise RuntimeError(f"compaction audit failed: {before} rows before, {stored} after")
+        return LoadReport(written, stored)

@@ -8,6 +8,7 @@ session, so that they always show what the table holds.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,7 @@ def publish_views(spark: SparkSession, stored: DataFrame, as_of: dt.date, follow
     spark.conf.set(_AS_OF, as_of.isoformat())
 
 
-def refresh_views(spark: SparkSession, path: str, stored: DataFrame) -> None:
-    """Publish the views again if they follow the stored table at ``path``."""
+def refresh_views(spark: SparkSession, path: str, stored: Callable[[], DataFrame]) -> None:
+    """Publish the views again if they follow the stored table at ``path``, which ``stored`` reads."""
     if spark.conf.get(_FOLLOWED, "") == path:
-        publish_views(spark, stored, dt.date.fromisoformat(spark.conf.get(_AS_OF)), path)
+        publish_views(spark, stored(), dt.date.fromisoformat(spark.conf.get(_AS_OF)), path)
