@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edital.functions.text import fold, terms
+from edital.operators.similar_texts import similar_groups, text_id
 
 TEXT = "objeto_compra"
 
@@ -65,44 +66,21 @@ def near_duplicate_objects(
 ) -> DataFrame:
     """Notices of one agency whose descriptions are nearly the same.
 
-    Jaccard similarity over folded description terms. Identical texts of an
-    agency collapse to one text first. Every two texts of an agency whose
-    similarity reaches ``threshold`` end in one cluster: the join is exact and
-    goes by the rarest terms, and clusters are the connected components of
-    its links. Output: one row per notice in a cluster of two or more notices,
-    with orgao_cnpj, cluster_id, cluster_size (notices) and the similarity
-    of its text to the cluster's first text.
+    Similarity is the Jaccard index of the folded description terms: common terms over
+    all terms. Identical texts of an agency collapse to one text first. Every two texts of
+    an agency whose similarity reaches ``threshold`` end in one cluster. Output: one row
+    per notice in a cluster of two or more notices, with orgao_cnpj, cluster_id,
+    cluster_size (notices) and the similarity of its text to the cluster's first text.
     """
-    from edital.llm.jaccard_join import jaccard_components
-
-    base = staged.where(F.col("orgao_cnpj").isNotNull() & F.col(TEXT).isNotNull()).select(
-        "orgao_cnpj", "licitacao_id", terms(TEXT, min_length).alias("t")
-    ).where(F.size("t") > 0)
-    texts = (
-        base.select("orgao_cnpj", F.array_sort("t").alias("t"))
-        .distinct()
-        .withColumn("text_id", F.xxhash64("orgao_cnpj", F.array_join("t", " ")))
-    )
-    # Each term becomes a word of its agency, so texts of two agencies have nothing in common.
-    words = F.transform("t", lambda term: F.xxhash64("orgao_cnpj", term).cast("string"))
-    comp = jaccard_components(
-        texts.select("text_id", F.array_join(words, " ").alias("words")),
-        shingles=1,
-        percent=round(100 * threshold, 6),
-        id_col="text_id",
-        text_col="words",
-    ).select("text_id", F.col("component_id").alias("component"))
-    members = base.select("orgao_cnpj", "licitacao_id", F.array_sort("t").alias("t")).withColumn(
-        "text_id", F.xxhash64("orgao_cnpj", F.array_join("t", " "))
-    ).join(comp, "text_id")
-    sizes = members.groupBy("component").agg(F.count_distinct("licitacao_id").alias("cluster_size"))
-    heads = texts.select(F.col("text_id").alias("component"), F.col("t").alias("th"))
-    out = members.join(sizes, "component").where(F.col("cluster_size") >= 2).join(heads, "component")
-    similarity = F.size(F.array_intersect("t", "th")) / F.size(F.array_union("t", "th"))
-    return out.select(
-        "orgao_cnpj",
-        "licitacao_id",
-        F.col("component").alias("cluster_id"),
-        "cluster_size",
-        F.round(similarity, 4).alias("similarity"),
+    notices = staged.where(F.col("orgao_cnpj").isNotNull() & F.col(TEXT).isNotNull()).select(
+        "orgao_cnpj", "licitacao_id", F.array_sort(terms(TEXT, min_length)).alias("terms")
+    ).where(F.size("terms") > 0).withColumn("id", text_id("orgao_cnpj", "terms")).checkpoint()
+    texts = notices.select("id", F.col("orgao_cnpj").alias("group"), "terms").dropDuplicates(["id"])
+    groups = similar_groups(texts, round(100 * threshold, 6))
+    members = notices.join(groups, "id")
+    sizes = members.groupBy("label").agg(F.count_distinct("licitacao_id").alias("cluster_size")).where("cluster_size >= 2").checkpoint()
+    heads = texts.select(F.col("id").alias("label"), F.col("terms").alias("first"))
+    similarity = F.size(F.array_intersect("terms", "first")) / F.size(F.array_union("terms", "first"))
+    return members.join(sizes, "label").join(heads, "label").select(
+        "orgao_cnpj", "licitacao_id", F.col("label").alias("cluster_id"), "cluster_size", F.round(similarity, 4).alias("similarity")
     ).distinct()

@@ -16,6 +16,8 @@ set them per run:
 - ``spark.edital.sampleFraction``: fraction of the state-stratified sample;
   default 0.1.
 - ``spark.edital.keywords``: comma-separated watch list for keyword search.
+- ``spark.edital.directAward`` and ``spark.edital.directAwardLimit``: modality code of direct
+  awards and their yearly limit, for the audit of split purchases; default 8 and 20000.
 - ``spark.edital.questions``: SQL texts to answer over the marts, as a JSON list.
 - ``spark.edital.database``: where names are published; default licitacoes.
 """
@@ -28,7 +30,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edital.operators import approx, entities, history, payloads, quality, reports, text_mining, versions
+from edital.operators import approx, entities, history, payloads, purchases, quality, reports, text_mining, versions
 from edital.operators.cleaning import clean_notices as clean
 from edital.operators.cleaning import payload_coercion_report as coercion_report
 from edital.operators.cleaning import payload_text_fields
@@ -476,6 +478,18 @@ def near_duplicate_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_mining.near_duplicate_objects(_staged(spark, tables_dir))
 
 
+def split_purchase_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct awards that exceed the yearly limit together with similar ones."""
+    modality = int(spark.conf.get("spark.edital.directAward", "8"))
+    limit = float(spark.conf.get("spark.edital.directAwardLimit", "20000"))
+    return purchases.split_purchase_audit(_staged(spark, tables_dir), modality, limit)
+
+
+def comparable_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What similar past purchases were awarded for, per open notice."""
+    return purchases.comparable_awards(_enriched(spark, tables_dir))
+
+
 def agency_entity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tax ids grouped into entities linked by shared agency names."""
     return entities.agency_entity_groups(_staged(spark, tables_dir))
