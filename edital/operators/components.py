@@ -4,9 +4,10 @@ Alternates two steps until the edges stop changing. The first links every
 larger neighbour of a node to the smallest node of its neighbourhood, the
 second does the same for the smaller neighbours. Paths shrink by a factor
 in each pass, so a chain of a million nodes needs a few dozen passes, not a
-million. Minimums are combined before each shuffle and the joins are plain
-equi-joins that adaptive execution can split, so a hub with a third of all
-edges is no bottleneck. Each pass is checkpointed to the shared folder.
+million. Minimums are combined before each shuffle. They are written down before
+they are joined, because adaptive execution can split a hub with a third of all
+edges only if the other side wasn't just aggregated by the same key. Each pass is
+checkpointed to the shared folder.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 def _towards_smallest(edges: DataFrame, key: str, other: str) -> DataFrame:
     """Replace each edge (key, other) by (other, smallest neighbour of key)."""
     lowest = edges.groupBy(key).agg(F.min(other).alias("_low")).withColumn("_low", F.least("_low", key))
-    return edges.join(lowest, key)
+    return edges.join(lowest.checkpoint(), key)
 
 
 def _pass(edges: DataFrame) -> DataFrame:
