@@ -18,14 +18,19 @@ BLOCKS = frozenset(
 #: Elements that end an open element of the same kind, up to the given container.
 CLOSED_BY_NEXT = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}}
 _VOID = {"hr"}
+#: Elements that a path holds at most. One that is nested deeper takes the place of the last.
+DEEPEST = 100
 
-_ATTRIBUTES = r"""(?=[\s/>])(?:"[^"]*"|'[^']*'|[^'">])*+"""
+#: Names up to an equals sign, and values in quotes or without. A quote inside either is a letter like any other.
+_VALUE = r"""\s*+=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+"""
+_ATTRIBUTES = rf"(?=[\s/>]|\Z)(?:[\s/]++|[^\s/>][^\s/>=]*+(?:{_VALUE})?+)*+"
 #: An option needs no end tag: it also ends where another option, a block or its list starts or ends.
 _AFTER_OPTION = rf"</?(?:option|optgroup|datalist|select|{'|'.join(sorted(BLOCKS))})(?=[\s/>])"
+#: A tag or comment that never ends takes the rest of the page, as in browsers. So no part of a page is read twice.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:({HIDDEN}){_ATTRIBUTES}|({HIDDEN_OR_EMPTY}){_ATTRIBUTES}(?<!/))>.*?(?:</(?:\1|\2)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:({HIDDEN}){_ATTRIBUTES}|({HIDDEN_OR_EMPTY}){_ATTRIBUTES}(?<!/))>.*?(?:</(?:\1|\2)(?=[\s/>])[^>]*+>|\Z)"
     rf"|<option{_ATTRIBUTES}>.*?(?={_AFTER_OPTION}|\Z)"
-    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>|<[!?/][^>]*>",
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(class|id|role|itemprop|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
@@ -96,6 +101,7 @@ def page_blocks(page: str) -> list[Block]:
                         del stack[k:]
                         break
             if tag not in _VOID:
+                del stack[DEEPEST - 1 :]
                 stack.append((tag, _described(tag, found["attributes"] or "")))
     text(at, len(page))
     flush()

@@ -16,15 +16,18 @@ import random
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edital.llm.arrow_texts import bounded_batches
 from edital.llm.html_blocks import Block, page_blocks
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 128, 32, 16
 INPUTS = PATH_SIZE + WORD_SIZE + 4
+#: Blocks, with padding, that are scored in one go; a longer page goes alone.
+BLOCKS_AT_ONCE = 20_000
 
 #: Names of elements with the main text, and of parts that don't belong to it.
 MAIN_TAGS = ("article", "main")
@@ -103,8 +106,8 @@ class Labeller:
             bias[HIDDEN : 2 * HIDDEN] = 1  # remember at first
         self.output = rng.normal(0, 0.2, 2 * HIDDEN + 1).astype(np.float32)
 
-    def _run(self, x: np.ndarray, mask: np.ndarray, way: int) -> tuple[np.ndarray, list]:
-        """States (time, page, HIDDEN) of one direction, and what its gradient needs."""
+    def _run(self, x: np.ndarray, mask: np.ndarray, way: int, learning: bool) -> tuple[np.ndarray, list]:
+        """States (time, page, HIDDEN) of one direction, and what its gradient needs if ``learning``."""
         weight = self.weights[way]
         ready = x @ weight[:INPUTS] + self.biases[way]
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
@@ -115,9 +118,11 @@ class Labeller:
             i, f, o = np.split(gates, 3, axis=1)
             g, on = np.tanh(z[:, 3 * HIDDEN :]), mask[t][:, None]
             new = f * c + i * g
-            kept.append((t, h, c, i, f, o, g, np.tanh(new), on))
+            squashed = np.tanh(new)
+            if learning:
+                kept.append((t, h, c, i, f, o, g, squashed, on))
             c = np.where(on, new, c)
-            h = np.where(on, o * kept[-1][7], h)
+            h = np.where(on, o * squashed, h)
             states[t] = h
         return states, kept
 
@@ -142,14 +147,14 @@ class Labeller:
             x[: len(page), k], mask[: len(page), k] = page, True
         return x, mask
 
-    def _forward(self, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-        runs = [self._run(x, mask, way) for way in (0, 1)]
+    def _forward(self, x: np.ndarray, mask: np.ndarray, learning: bool = True) -> tuple[np.ndarray, np.ndarray, list]:
+        runs = [self._run(x, mask, way, learning) for way in (0, 1)]
         both = np.concatenate([runs[0][0], runs[1][0], np.ones((*x.shape[:2], 1), np.float32)], axis=2)
         return 1 / (1 + np.exp(-both @ self.output)), both, [kept for _, kept in runs]
 
     def probabilities(self, pages: list[np.ndarray]) -> list[np.ndarray]:
         x, mask = self._padded(pages)
-        p = self._forward(x, mask)[0]
+        p = self._forward(x, mask, learning=False)[0]
         return [p[: len(page), k] for k, page in enumerate(pages)]
 
     def train(self, pages: list[np.ndarray], labels: list[np.ndarray], rate: float = 0.01) -> None:
@@ -191,6 +196,31 @@ def train_labeller(pages: list[str], passes: int = 12, most_blocks: int = 60, se
     return labeller
 
 
+def main_text(labeller: Labeller, pages: list[str]) -> list[str]:
+    """The main text of each page. Pages of about the same length are scored together."""
+    read = [page_blocks(page) for page in pages]
+    texts = [""] * len(read)
+    order = sorted((k for k in range(len(read)) if read[k]), key=lambda k: len(read[k]))
+    while order:
+        # All are padded to the longest, which is the last.
+        together = max(1, min(64, BLOCKS_AT_ONCE // len(read[order[-1]])))
+        own, order = order[-together:], order[:-together]
+        for k, p in zip(own, labeller.probabilities([features(read[k]) for k in own])):
+            texts[k] = "\n".join(b.text for b, x in zip(read[k], p) if x >= 0.5)
+    return texts
+
+
+def training_pages(rows: DataFrame, most_pages: int) -> list[str]:
+    """The html of the ``most_pages`` rows with the lowest hash of their id.
+
+    Hashes are spread evenly, so a bound on them leaves about twice as many rows, however
+    many partitions there are, and only those are sorted.
+    """
+    share = min(1.0, (2 * most_pages + 50) / max(1, rows.count()))
+    low = F.xxhash64("id") <= int(-(2**63) + share * (2**64 - 2**11))
+    return [r["html"] for r in rows.where(low).orderBy(F.xxhash64("id"), "html").limit(most_pages).select("html").collect()]
+
+
 def extract_main_text(pages: DataFrame, most_pages: int = 300, id_col: str = "page_id") -> DataFrame:
     """The main text of every page: its blocks in page order, joined by line feeds.
 
@@ -200,21 +230,12 @@ def extract_main_text(pages: DataFrame, most_pages: int = 300, id_col: str = "pa
     trimmed, it is left out; nothing else is dropped. Other columns are ignored.
     """
     rows = pages.select(F.col(id_col).alias("id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    sample = rows.orderBy(F.xxhash64("id"), "html").limit(most_pages).select("html").collect()
-    labeller = train_labeller([r["html"] for r in sample])
+    labeller = train_labeller(training_pages(rows, most_pages))
     kind = dict(rows.dtypes)["id"]
 
-    def extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for whole in batches:
-            for start in range(0, len(whole), 512):
-                batch = whole.iloc[start : start + 512]
-                read = [page_blocks(h) for h in batch["html"]]
-                texts = [""] * len(read)
-                order = sorted((k for k in range(len(read)) if read[k]), key=lambda k: len(read[k]))
-                for first in range(0, len(order), 64):
-                    own = order[first : first + 64]
-                    for k, p in zip(own, labeller.probabilities([features(read[k]) for k in own])):
-                        texts[k] = "\n".join(b.text for b, x in zip(read[k], p) if x >= 0.5)
-                yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": texts})
-
-    return rows.mapInPandas(extracted, f"id {kind}, url string, text string").withColumnRenamed("id", id_col)
+    def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "html"):
+            texts = pa.array(main_text(labeller, batch["html"].to_pylist()), pa.string())
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], texts], ["id", "url", "text"])
+
+    return rows.mapInArrow(extracted, f"id {kind}, url string, text string").withColumnRenamed("id", id_col)
