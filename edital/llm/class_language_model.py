@@ -60,6 +60,27 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")).checkpoint()
 
 
+def most_frequent(words: DataFrame, most: int) -> pd.DataFrame:
+    """The ``most`` most frequent rows of ``words``, ties by the lowest hash.
+
+    A histogram of counts, whose size has a bound, says how frequent a word must be. So
+    only about as many rows are sorted and sent as are wanted, from however many partitions.
+    """
+    # Up to 255 each count has a step of its own; above, steps widen by a 64th of a doubling.
+    step = F.when(F.col("n") < 256, F.col("n")).otherwise(F.floor(F.log2("n") * 64) - 256).cast("long")
+    above = 0
+    for row in sorted(words.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
+        if above + row["words"] >= most:
+            chosen = step > row["step"]
+            # Words of one count go by their hash, which is spread evenly.
+            share = 1.0 if row["step"] >= 256 else min(1.0, (1.1 * (most - above) + 1000) / row["words"])
+            low = F.col("word") <= int(-(2**63) + share * (2**64 - 2**11))
+            words = words.where(chosen | ((step == row["step"]) & low))
+            break
+        above += row["words"]
+    return words.orderBy(F.col("n").desc(), "word").limit(most).toPandas()
+
+
 def _encoded(texts: DataFrame, known: np.ndarray) -> DataFrame:
     """Each document as a series of places in ``known``, with the hashes of its other words.
 
@@ -216,7 +237,7 @@ def score_texts(documents: DataFrame, folds: int = 7, held_out_fold: int = 2, id
     ends = texts.where("NOT held_out").count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, vocabulary = total + ends, distinct + (ends > 0)
-    top = counts.orderBy(F.col("n").desc(), "word").limit(KNOWN).toPandas()  # bounded by KNOWN
+    top = most_frequent(counts, KNOWN)
     known = top["word"].to_numpy(np.int64).view(np.uint64)
     types = FREQUENT + ENDINGS + 1
     # Type of each place: the frequent words, the endings of other known words, then all endings.
@@ -232,7 +253,7 @@ def score_texts(documents: DataFrame, folds: int = 7, held_out_fold: int = 2, id
     own = _own_classes(encoded, known, place_classes, follow, size)
     words = checkpointed(counts.select("word", "n").join(own, "word", "left"))
 
-    first = words.orderBy(F.col("n").desc(), "word").limit(KNOWN).toPandas()  # the known words, in the same order
+    first = most_frequent(words, KNOWN)  # the known words, in the same order
     place_classes[FREQUENT : len(known)] = first["class"].to_numpy()[FREQUENT:]
     known_logs = np.log10(first["n"].to_numpy(float) + 1)
     totals = np.ones(CLASSES)  # one more for words that training never saw
