@@ -87,7 +87,12 @@ def clean_notices(source: DataFrame, on_bad_payload: str = "null", keep: Sequenc
 
 
 def payload_text_fields(source: DataFrame) -> DataFrame:
-    """id and the 23 payload fields as uncleaned text, for audits.
+    """id and the 23 payload fields as uncleaned text, for audits."""
+    return source.select("id", payload_texts("dados_json", PAYLOAD_FIELDS).alias("_t")).select("id", "_t.*")
+
+
+def payload_texts(payload: Column | str, fields: Sequence[tuple[str, str]]) -> Column:
+    """A struct of payload fields as uncleaned text; ``fields`` are pairs of path and name.
 
     Strings come as they are; numbers and booleans exactly as written in
     the payload text; JSON null, a missing key or a missing, null or empty
@@ -95,7 +100,7 @@ def payload_text_fields(source: DataFrame) -> DataFrame:
     their source text, so this runs the standard-library JSON parser over
     Arrow batches of payloads in the executors' Python workers.
     """
-    fields = [(path, name) for path, name in PAYLOAD_FIELDS]
+    fields = list(fields)
     out_type = T.StructType([T.StructField(name, T.StringType()) for _, name in fields])
 
     def make_udf():
@@ -146,8 +151,7 @@ def payload_text_fields(source: DataFrame) -> DataFrame:
 
         return F.pandas_udf(read, out_type)
 
-    texts = make_udf()(F.col("dados_json"))
-    return source.select("id", texts.alias("_t")).select("id", "_t.*")
+    return make_udf()(payload)
 
 
 def payload_coercion_report(source: DataFrame) -> DataFrame:

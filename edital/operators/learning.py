@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edital.functions.numbers import round_half_up, sum_money
 from edital.functions.text import terms
 
 HASH_WIDTH = 1 << 10
@@ -146,3 +148,35 @@ def value_outlier_scores(staged: DataFrame, threshold: float = 3.5) -> DataFrame
         score.alias("score"),
         (score > threshold).alias("is_outlier"),
     )
+
+
+def purchase_category_spend(staged: DataFrame, kinds: int = 25, words: int = 5, starts: int = 3) -> DataFrame:
+    """Notices and estimated value per kind of purchase, learned from the descriptions.
+
+    Descriptions are grouped by k-means on the direction of their weighted terms, the best of
+    several ``starts``. Each kind is described by the ``words`` terms that are most its own. Notices without a term make up
+    a kind of their own, with a NULL category. A notice stored several times counts once.
+    """
+    notices = _prepared(staged).select("licitacao_id", "words", "valor_total_estimado").dropDuplicates(["licitacao_id"])
+    notices = notices.checkpoint()
+    told = notices.where(F.size("words") > 0)
+    spend = [F.count(F.lit(1)).alias("total_licitacoes"), round_half_up(sum_money("valor_total_estimado"), 2).alias("valor_total")]
+    untold = notices.where(F.size("words") == 0).groupBy(F.lit(None).cast("int").alias("category")).agg(*spend)
+    if told.isEmpty():
+        return untold.select("category", F.lit(None).cast("array<string>").alias("typical_terms"), "total_licitacoes", "valor_total")
+    stages = [*_text_stages(), Normalizer(inputCol="tfidf", outputCol="direction")]
+    vectors = Pipeline(stages=stages).fit(told).transform(told).persist()
+    models = [KMeans(featuresCol="direction", k=kinds, seed=seed).fit(vectors) for seed in range(starts)]
+    sorted_in = min(models, key=lambda m: m.summary.trainingCost).transform(vectors).select(
+        F.col("prediction").alias("category"), "words", "valor_total_estimado"
+    ).checkpoint()
+    vectors.unpersist()
+    counts = sorted_in.select("category", F.explode("words").alias("term")).groupBy("category", "term").agg(F.count(F.lit(1)).alias("n"))
+    # Frequent in the kind, and seldom outside it.
+    own = F.col("n") * F.col("n") / F.sum("n").over(Window.partitionBy("term"))
+    place = F.row_number().over(Window.partitionBy("category").orderBy(F.col("own").desc(), "term"))
+    typical = counts.withColumn("own", own).withColumn("place", place).where(F.col("place") <= words).groupBy("category").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda t: t["term"]).alias("typical_terms")
+    )
+    per_kind = sorted_in.groupBy("category").agg(*spend).join(typical, "category", "left")
+    return per_kind.unionByName(untold, allowMissingColumns=True).select("category", "typical_terms", "total_licitacoes", "valor_total")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edital.functions.text import terms
 from edital.operators.similar_texts import rarest_first, similar_pairs, text_id
-from edital.operators.text_mining import TEXT
+from edital.operators.text_mining import TEXT, near_duplicate_objects
 
 SIMILAR = 50  # percent of common terms from which two descriptions are comparable
 VALUES = 100  # distinct amounts that one row of a text carries
@@ -111,3 +111,24 @@ def comparable_awards(enriched: DataFrame) -> DataFrame:
     return open_notices.join(summary, "text", "left").select(
         "licitacao_id", F.coalesce("comparable_count", F.lit(0)).cast("bigint").alias("comparable_count"), "valor_minimo", "valor_mediano", "valor_maximo"
     )
+
+
+def recurring_purchases(staged: DataFrame, least_days: int = 3) -> DataFrame:
+    """What agencies buy again and again, and when the next notice for it is due.
+
+    A purchase is a group of nearly equal notices of one agency that were published on at
+    least ``least_days`` (2 or more) different days. The next one is expected after the
+    median gap between these days. If that day has passed, the purchase is overdue or was
+    given up.
+    """
+    members = near_duplicate_objects(staged).select(F.col("cluster_id").alias("group_id"), "orgao_cnpj", "licitacao_id")
+    published = staged.select("licitacao_id", F.to_date("data_publicacao_pncp").alias("day")).where("day IS NOT NULL").distinct()
+    days = members.join(published, "licitacao_id").select("group_id", "orgao_cnpj", "day").distinct()
+    before = F.lag("day").over(Window.partitionBy("group_id", "orgao_cnpj").orderBy("day"))
+    return (
+        days.withColumn("gap", F.datediff("day", before))
+        .groupBy("group_id", "orgao_cnpj")
+        .agg(F.count("day").alias("purchase_days"), F.max("day").alias("last_purchase"), F.median("gap").alias("median_gap"))
+        .where(F.col("purchase_days") >= max(2, least_days))
+        .withColumn("next_expected", F.date_add("last_purchase", F.floor(F.col("median_gap") + 0.5).cast("int")))
+    )

@@ -9,9 +9,9 @@ meets its single reducer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edital.functions.text import fold, terms
@@ -20,17 +20,22 @@ from edital.operators.similar_texts import similar_groups, text_id
 TEXT = "objeto_compra"
 
 
+def folded_words(spark: SparkSession, words: Iterable[str]) -> dict[str, str]:
+    """Each word that isn't empty with its folded form, folded once rather than for every row."""
+    words = list(dict.fromkeys(w for w in words if w))
+    return dict(zip(words, spark.range(1).select(*[fold(F.lit(w)) for w in words]).first())) if words else {}
+
+
 def keyword_match_notices(staged: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """(licitacao_id, keyword) for each notice whose description contains a keyword.
 
     Matching is a substring test on folded text; the keyword is reported as
     given. Repeated notice rows give one output row.
     """
-    text = fold(TEXT)
-    hits = [F.when(F.instr(text, fold(F.lit(k))) > 0, F.lit(k)) for k in keywords if k]
+    hits = [F.when(F.instr("text", folded) > 0, F.lit(k)) for k, folded in folded_words(staged.sparkSession, keywords).items()]
     if not hits:
         return staged.sparkSession.createDataFrame([], "licitacao_id bigint, keyword string")
-    matched = staged.where(F.col(TEXT).isNotNull()).select(
+    matched = staged.where(F.col(TEXT).isNotNull()).select("licitacao_id", fold(TEXT).alias("text")).select(
         "licitacao_id", F.explode(F.filter(F.array(*hits), lambda x: x.isNotNull())).alias("keyword")
     )
     return matched.distinct()

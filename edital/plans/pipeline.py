@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edital.operators.cleaning import clean_notices
+from edital.operators.cleaning import clean_notices, payload_texts
 from edital.plans.build import BuildResult, build_models
 from edital.sources.lines import lines_as_source, parse_lines
 from edital.sources.notices import extract_first_n
@@ -22,9 +22,30 @@ class RunResult:
     build: BuildResult
 
 
+def _cleaned(source: DataFrame, store: NoticeStore) -> DataFrame:
+    """Collected rows, cleaned, with the payload fields that were added to the stored table."""
+    added = store.added_fields()
+    if not added:
+        return clean_notices(source)
+    texts = source.select("*", payload_texts("dados_json", added).alias("_added")).select(*source.columns, "_added.*")
+    return clean_notices(texts, keep=[name for _, name in added])
+
+
+def backfill_payload_fields(
+    spark: SparkSession, source: DataFrame, store_path: str, fields: Sequence[tuple[str, str]]
+) -> LoadReport:
+    """Add payload fields that the stored table never held, as text, and fill them for its rows.
+
+    ``fields`` are pairs of payload path and column name. Later loads fill them for new rows, too.
+    """
+    values = source.select("id", payload_texts("dados_json", fields).alias("_t")).select("id", "_t.*")
+    return NoticeStore(spark, store_path).add_fields(fields, values)
+
+
 def load_full(spark: SparkSession, source: DataFrame, store_path: str) -> LoadReport:
     """Clean every collected row and replace the stored table with them."""
-    return NoticeStore(spark, store_path).replace(clean_notices(source))
+    store = NoticeStore(spark, store_path)
+    return store.replace(_cleaned(source, store))
 
 
 def load_incremental(
@@ -34,12 +55,14 @@ def load_incremental(
     before_commit: Callable[[str, int], None] | None = None,
 ) -> LoadReport:
     """Clean every collected row and append those whose id is not stored."""
-    return NoticeStore(spark, store_path).append_new_ids(clean_notices(source), before_commit)
+    store = NoticeStore(spark, store_path)
+    return store.append_new_ids(_cleaned(source, store), before_commit)
 
 
 def load_sample(spark: SparkSession, source: DataFrame, store_path: str, n: int = 500) -> LoadReport:
     """Debug load: replace the stored table with the ``n`` lowest-id rows."""
-    return NoticeStore(spark, store_path).replace(clean_notices(extract_first_n(source, n)))
+    store = NoticeStore(spark, store_path)
+    return store.replace(_cleaned(extract_first_n(source, n), store))
 
 
 def load_lines_incremental(
@@ -55,7 +78,8 @@ def load_lines_incremental(
         "file_name", "line_no", "line", F.col("status").alias("reason")
     ).write.mode("overwrite").parquet(quarantine_path)
     good = lines_as_source(parsed.where(F.col("status") == "good"))
-    return NoticeStore(spark, store_path).append_new_ids(clean_notices(good))
+    store = NoticeStore(spark, store_path)
+    return store.append_new_ids(_cleaned(good, store))
 
 
 def run_pipeline(

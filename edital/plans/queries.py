@@ -19,6 +19,11 @@ set them per run:
 - ``spark.edital.directAward`` and ``spark.edital.directAwardLimit``: modality code of direct
   awards and their yearly limit, for the audit of split purchases; default 8 and 20000.
 - ``spark.edital.questions``: SQL texts to answer over the marts, as a JSON list.
+- ``spark.edital.searches``: saved searches as a JSON list of [subscriber, keyword, state or null];
+  default one subscriber who watches the keywords of the watch list everywhere.
+- ``spark.edital.addedFields``: payload paths to add to the stored table, each with its column name,
+  as a JSON object; default the codes of municipality and purchasing unit.
+- ``spark.edital.purchaseDays``: days from which a purchase counts as recurring; default 3.
 - ``spark.edital.database``: where names are published; default licitacoes.
 """
 
@@ -38,15 +43,18 @@ from edital.operators.models import enrich_notices, stage_notices
 from edital.plans.ask import TOP_MODALITY_BY_VALUE, answer_questions, ask_marts
 from edital.plans.build import build_models, read_mart, resolve_as_of, write_mart
 from edital.plans.catalog import publish_names
+from edital.plans.pipeline import backfill_payload_fields as backfill
 from edital.plans.pipeline import load_full, load_incremental, load_lines_incremental, load_sample, run_pipeline
 from edital.session import new_folder
 from edital.sources.lines import quarantine_lines, read_notice_lines as lines_to_rows
 from edital.sources.notices import extract_by_state, read_lines, read_source, read_stored, sort_by_id
 from edital.sources.store import NoticeStore
 from edital.sources.views import ENRICHED_VIEW, STAGED_VIEW, publish_views
+from edital.streaming import alerts
 from edital.streaming import jobs as streams
 
 DEFAULT_KEYWORDS = "medicamento,combustivel,merenda,pavimentacao"
+DEFAULT_ADDED = {"unidadeOrgao.codigoIbge": "codigo_ibge", "unidadeOrgao.codigoUnidade": "codigo_unidade"}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -182,6 +190,15 @@ def ingest_successive_batches(spark: SparkSession, tables_dir: str) -> DataFrame
     return store.read()
 
 
+def backfill_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table with further payload fields, for its rows and for those of the next load."""
+    fields = json.loads(spark.conf.get("spark.edital.addedFields", None) or json.dumps(DEFAULT_ADDED))
+    store, source = _store(spark, tables_dir), _source(spark, tables_dir)
+    backfill(spark, source, store.path, list(fields.items()))
+    load_incremental(spark, source, store.path)
+    return store.read()
+
+
 def compact_stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The collected notices loaded month by month, then the small batches merged."""
     store, source = _store(spark, tables_dir), _source(spark, tables_dir)
@@ -452,6 +469,11 @@ def notice_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.notice_change_history(_versions(spark, tables_dir))
 
 
+def state_mart_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notices, open notices and value per state as they stood at the end of each month."""
+    return history.state_mart_history(_versions(spark, tables_dir))
+
+
 def missing_notice_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps in agencies' running numbers: notices that are still to be collected."""
     return history.missing_notice_numbers(_versions(spark, tables_dir))
@@ -478,6 +500,12 @@ def near_duplicate_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_mining.near_duplicate_objects(_staged(spark, tables_dir))
 
 
+def recurring_purchase_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each agency buys again and again, and when its next notice for it is due."""
+    days = int(spark.conf.get("spark.edital.purchaseDays", "3"))
+    return purchases.recurring_purchases(_staged(spark, tables_dir), days)
+
+
 def split_purchase_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct awards that exceed the yearly limit together with similar ones."""
     modality = int(spark.conf.get("spark.edital.directAward", "8"))
@@ -559,6 +587,14 @@ def stream_quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.read_epochs(spark, good, streams.GOOD_LINES_SCHEMA)
 
 
+def stream_subscriber_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per subscriber and open notice that fits a saved search, drained."""
+    saved = spark.conf.get("spark.edital.searches", None)
+    searches = json.loads(saved) if saved else [("todos", word, None) for word in DEFAULT_KEYWORDS.split(",")]
+    sink = new_folder(spark, "stream-alerts")
+    source = table_path(tables_dir, "notice_source*")
+    _drain(alerts.stream_alerts(spark, source, searches, sink, new_folder(spark, "stream-ckpt")))
+    return alerts.read_alerts(spark, sink)
 
 
 # Models -------------------------------------------------------------------
@@ -583,3 +619,10 @@ def value_outlier_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     from edital.operators import learning
 
     return learning.value_outlier_scores(_staged(spark, tables_dir))
+
+
+def purchase_category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notices and estimated value per kind of purchase learned from the descriptions."""
+    from edital.operators import learning
+
+    return learning.purchase_category_spend(_staged(spark, tables_dir))

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edital.schemas import RAW_SCHEMA
 from edital.sources.names import follow_parts, name_stored_table
@@ -70,6 +71,7 @@ def _rename(spark: SparkSession, pending: str, target: str) -> None:
 
 
 PARTS = "_parts"
+ADDED = "_added"
 NAMES = "_names"
 
 
@@ -122,8 +124,8 @@ def publish_generation(spark: SparkSession, path: str, rows: DataFrame, parts: S
     return int(seen.get["rows"])
 
 
-def conform(df: DataFrame) -> DataFrame:
-    """The 28 stored columns, selected by name and cast to their types.
+def conform(df: DataFrame, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+    """The stored columns, selected by name and cast to their types.
 
     A column the frame lacks is added as NULL.
     """
@@ -131,7 +133,7 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(
         *[
             (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in RAW_SCHEMA.fields
+            for f in schema.fields
         ]
     )
 
@@ -172,12 +174,39 @@ class NoticeStore:
         batches.sort(key=lambda s: (s.getModificationTime(), s.getPath().getName()))
         return [*_read_lines(self.spark, f"{current}/{PARTS}"), current, *[f"{current}/{s.getPath().getName()}" for s in batches]]
 
+    def added_fields(self) -> list[tuple[str, str]]:
+        """Path and column name of each payload field that the table holds beyond its 28 columns."""
+        return [tuple(line.split("\t")) for line in _read_lines(self.spark, f"{self.path}/{ADDED}")]
+
+    def schema(self) -> T.StructType:
+        """The 28 columns, then those of the added fields."""
+        return T.StructType([*RAW_SCHEMA.fields, *[T.StructField(name, T.StringType()) for _, name in self.added_fields()]])
+
     def read(self) -> DataFrame:
-        """The stored rows of the newest generation, with the 28-column schema."""
+        """The stored rows of the newest generation."""
         parts = self.parts()
         if not parts:
-            return self.spark.createDataFrame([], RAW_SCHEMA)
-        return self.spark.read.schema(RAW_SCHEMA).parquet(*parts)
+            return self.spark.createDataFrame([], self.schema())
+        return self.spark.read.schema(self.schema()).parquet(*parts)
+
+    def add_fields(self, fields: Sequence[tuple[str, str]], values: DataFrame) -> LoadReport:
+        """Add text columns for payload fields, filled from the rows of ``values`` with the same id.
+
+        ``fields`` are pairs of path and column name. Columns that the table has already stay
+        as they are. Stored rows are neither lost nor doubled; those whose id ``values``
+        doesn't hold get NULL. The fields are noted after the filled generation is
+        published, so a run stopped before that can simply be repeated.
+        """
+        held = {f.name for f in self.schema().fields}
+        new = [(path, name) for path, name in fields if name not in held]
+        if not new:
+            return LoadReport(0, self.count())
+        names = [name for _, name in new]
+        filled = self.read().join(values.select("id", *names).dropDuplicates(["id"]), "id", "left")
+        written = publish_generation(self.spark, self.path, filled)
+        _write_lines(self.spark, f"{self.path}/{ADDED}", ["\t".join(field) for field in [*self.added_fields(), *new]])
+        self._changed()
+        return LoadReport(written, self.count())
 
     def _changed(self) -> None:
         """Let views and names that follow the table show what it holds now."""
@@ -210,7 +239,7 @@ class NoticeStore:
         while the new one is written. The audit compares the rows the write
         saw with a count of the published generation.
         """
-        written = publish_generation(self.spark, self.path, conform(rows))
+        written = publish_generation(self.spark, self.path, conform(rows, self.schema()))
         self._changed()
         stored = self.count()
         if stored != written:
@@ -232,7 +261,7 @@ class NoticeStore:
         """
         if not self.exists():
             return self.replace(incoming)
-        rows = conform(incoming).where(F.col("id").isNotNull())
+        rows = conform(incoming, self.schema()).where(F.col("id").isNotNull())
         # Only stored ids inside the incoming id range can match. The range
         # filter reaches the Parquet scan, whose row-group statistics skip
         # the older parts of a table that grows with increasing ids.
@@ -283,7 +312,7 @@ class NoticeStore:
             return LoadReport(0, self.count())
         before = self.count()
         files = math.ceil(sum(sizes[part] for part in small) / target_bytes)
-        rows = self.spark.read.schema(RAW_SCHEMA).parquet(*small).coalesce(files)
+        rows = self.spark.read.schema(self.schema()).parquet(*small).coalesce(files)
         kept = [part for part, size in sizes.items() if size >= target_bytes]
         written = publish_generation(self.spark, self.path, rows, kept)
         self._changed()

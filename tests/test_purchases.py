@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from statistics import median
 
@@ -111,3 +112,18 @@ def test_pairs_and_groups_match_all_pairs(spark, monkeypatch, percent, tile):
             seen |= new
             todo += new
         assert label[start] == min(seen)
+
+
+def test_recurring_purchases(spark):
+    # Made-up notices: purchase, agency, day of the year. Two on one day are one purchase.
+    bought = [
+        ("papel sulfite branco", "A", 1), ("PAPEL sulfite branco", "A", 11), ("papel sulfite branco", "A", 11), ("papel sulfite branco", "A", 32),
+        ("papel sulfite branco", "A", None), ("papel sulfite branco", "B", 1), ("papel sulfite branco", "B", 9), ("galao agua mineral", "A", 5),
+        ("galao agua mineral", "A", 6), ("galao agua mineral", "A", 8), ("galao agua mineral", "A", 18), (None, "A", 3),
+    ]
+    rows = [(k, a, t, d and datetime(2025, 1, 1, 23) + timedelta(days=d - 1)) for k, (t, a, d) in enumerate(bought)]
+    staged = spark.createDataFrame(rows * 2, "licitacao_id long, orgao_cnpj string, objeto_compra string, data_publicacao_pncp timestamp_ntz")
+    found = purchases.recurring_purchases(staged).drop("group_id")
+    assert {tuple(r) for r in found.collect()} == {
+        ("A", 3, date(2025, 2, 1), 15.5, date(2025, 2, 17)), ("A", 4, date(2025, 1, 18), 2.0, date(2025, 1, 20))
+    }
