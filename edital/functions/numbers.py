@@ -69,6 +69,12 @@ def sum_money(c: Column | str) -> Column:
     return F.struct(F.sum(amount["exact"]).alias("exact"), F.sum(amount["huge"]).alias("huge"))
 
 
+def add_sums(c: Column | str) -> Column:
+    """Sum of a column of sums made by ``sum_money`` (aggregate)."""
+    amount = _col(c)
+    return F.struct(F.sum(amount["exact"]).alias("exact"), F.sum(amount["huge"]).alias("huge"))
+
+
 def less_money(a: Column, b: Column) -> Column:
     """The difference ``a - b`` of two amounts; a missing part counts as 0."""
     zero = F.lit(0).cast(MONEY)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edital.functions.dates import hours_between
-from edital.functions.numbers import as_double, largest_first, less_money, ratio, round_half_up, share, sum_money
+from edital.functions.numbers import add_sums, as_double, largest_first, less_money, ratio, round_half_up, share, sum_money
 from edital.operators.models import as_of_column
 
 AMOUNT = "valor_total_estimado"
@@ -109,12 +109,14 @@ def municipality_rollup(staged: DataFrame) -> DataFrame:
     """Per municipality, with state subtotals and a grand total.
 
     One ``rollup`` over (uf, municipio); the grouping id tells a subtotal's
-    NULL from a NULL municipality.
+    NULL from a NULL municipality. It copies its input once per level, so notices
+    are added up per municipality and agency first.
     """
-    agg = staged.rollup("uf", "municipio").agg(
-        _rows(),
+    fine = staged.groupBy("uf", "municipio", "orgao_cnpj").agg(_rows(), sum_money(AMOUNT).alias("_sum"))
+    agg = fine.rollup("uf", "municipio").agg(
+        F.coalesce(F.sum("total_licitacoes"), F.lit(0)).alias("total_licitacoes"),
         F.count_distinct("orgao_cnpj").alias("total_orgaos"),
-        sum_money(AMOUNT).alias("_sum"),
+        add_sums("_sum").alias("_sum"),
         F.grouping_id().alias("_g"),
     )
     level = F.when(F.col("_g") == 0, "municipio").when(F.col("_g") == 1, "uf").otherwise("all")
@@ -136,15 +138,22 @@ def collection_lag_by_state(staged: DataFrame) -> DataFrame:
 
 
 def agency_activity_span(staged: DataFrame) -> DataFrame:
-    """Per agency tax id: volume, publication span, active months, states."""
+    """Per agency tax id: volume, publication span, active months, states.
+
+    Notices are first added up per agency, month and state, the grain that the
+    distinct counts need.
+    """
+    months = ["ano_publicacao", "mes_publicacao"]
     return (
         staged.where(F.col("orgao_cnpj").isNotNull())
+        .groupBy("orgao_cnpj", "uf", *months)
+        .agg(_rows(), F.min("data_publicacao_pncp").alias("_first"), F.max("data_publicacao_pncp").alias("_last"))
         .groupBy("orgao_cnpj")
         .agg(
-            _rows(),
-            F.min("data_publicacao_pncp").alias("first_publication"),
-            F.max("data_publicacao_pncp").alias("last_publication"),
-            F.count_distinct("ano_publicacao", "mes_publicacao").alias("active_months"),
+            F.sum("total_licitacoes").alias("total_licitacoes"),
+            F.min("_first").alias("first_publication"),
+            F.max("_last").alias("last_publication"),
+            F.count_distinct(*months).alias("active_months"),
             F.count_distinct("uf").alias("state_count"),
         )
     )

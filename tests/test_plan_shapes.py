@@ -34,3 +34,12 @@ def test_top_agencies_rank_in_buckets_first(spark, small):
     raw = read_stored(spark, small + "/notice_raw.parquet")
     plan = _plan(reports.top_agencies_by_value_per_state(stage_notices(raw)))
     assert plan.count("Window") >= 2
+
+
+def test_distinct_counts_copy_sums_and_not_notices(spark, small):
+    staged = stage_notices(read_stored(spark, small + "/notice_raw.parquet"))
+    enriched = enrich_notices(staged, "2025-06-30")
+    for df in (marts.modality_rows(enriched), reports.agency_activity_span(staged), reports.municipality_rollup(staged)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        below = plan[plan.index("Expand") :]
+        assert "Aggregate" in below
