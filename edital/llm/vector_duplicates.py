@@ -5,7 +5,9 @@ products with random planes. Vectors that share a bucket are compared by
 exact cosine in double precision. The number of bits grows with the number of
 vectors, so buckets keep their size, and the number of tables follows from the
 bits, so that a pair right at the threshold is found with probability
-``recall``; closer pairs are found almost surely.
+``recall``; closer pairs are found almost surely. Buckets hold a few thousand
+vectors: one matrix product compares them all, and fewer bits need fewer tables,
+each of which shuffles every vector once.
 
 Equal vectors are merged before hashing. A large bucket is cut into tiles of
 bounded size that different tasks compare; a tile returns counts and one label
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 
 from edital.operators.components import connected_components
 
-TILE = 1024
+#: Vectors expected in a bucket, most vectors in a tile, and rows compared at a time.
+BUCKET, TILE, ROWS = 2048, 4096, 256
 
 
 def _tables_for(bits: int, threshold: float, recall: float) -> int:
@@ -32,11 +35,21 @@ def _tables_for(bits: int, threshold: float, recall: float) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - same_bucket)))
 
 
-def _signatures(vectors: np.ndarray, bits: int, tables: int, seed: int) -> np.ndarray:
-    """One int per table and vector. The planes depend on seed and width only."""
-    planes = np.random.default_rng([seed, vectors.shape[1]]).standard_normal((vectors.shape[1], tables * bits))
-    signs = (vectors @ planes >= 0).reshape(len(vectors), tables, bits)
-    return signs @ (1 << np.arange(bits, dtype=np.int64))
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    """Vectors of one width as rows, in double precision, with 1 as the largest size of a component."""
+    matrix = np.stack(vectors.to_numpy()).astype(float)
+    return matrix / np.abs(matrix).max(axis=1, keepdims=True)
+
+
+def _signatures(matrix: np.ndarray, bits: int, tables: int, seed: int) -> np.ndarray:
+    """One int per table and vector. The planes depend on seed and width only.
+
+    Planes and vectors are rounded to whole numbers whose products and sums are exact, so
+    that every task finds the same signs, whatever other vectors it holds.
+    """
+    planes = np.random.default_rng([seed, matrix.shape[1]]).standard_normal((matrix.shape[1], tables * bits))
+    signs = np.rint(matrix * 2**20) @ np.rint(planes * 2**10) >= 0
+    return signs.reshape(len(matrix), tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
 
 
 def _local_labels(rows: np.ndarray, cols: np.ndarray, count: int) -> np.ndarray:
@@ -71,58 +84,54 @@ def near_duplicate_vectors(
     """
     spark = vectors.sparkSession
     v = F.col("v")
+    # Single-precision vectors are shuffled as they are; tasks compute in double precision.
+    kind = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"
     rows = vectors.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(kind).alias("v")
     )
     bad = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = rows.where(v.isNotNull() & ~bad & F.exists(v, lambda x: x != 0)).groupBy("v")
     distinct = usable.agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).checkpoint()
 
-    bits = max(6, math.ceil(math.log2(max(distinct.count(), 1) / 64 + 1)))
+    bits = max(4, math.ceil(math.log2(distinct.count() / BUCKET + 1)))
     tables = _tables_for(bits, threshold, recall)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, part in batch.groupby(batch["v"].map(len)):
-                matrix = np.stack(part["v"].to_numpy())
-                matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-                matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-                yield pd.DataFrame(
-                    {"id": part["id"], "n": part["n"], "v": list(matrix), "s": list(_signatures(matrix, bits, tables, seed))}
-                )
-
-    signed = distinct.select("id", "n", "v").mapInPandas(hashed, "id long, n long, v array<double>, s array<long>")
-    keyed = signed.select("*", F.size("v").alias("width"), F.posexplode("s").alias("t", "bucket"))
+                yield part.assign(s=list(_signatures(_matrix(part["v"]), bits, tables, seed)))
+
+    signed = distinct.select("id", "n", "v").mapInPandas(hashed, f"id long, n long, v {kind}, s array<long>")
+    keyed = signed.select("id", "n", "v", F.size("v").alias("width"), F.posexplode("s").alias("t", "bucket"))
     key = ["width", "t", "bucket"]
     sizes = keyed.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("parts"), F.count(F.lit(1)).alias("m"))
     mine = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     members = keyed.join(sizes.where("m > 1"), key).withColumn("mine", mine)
     tiled = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        *key, F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "mine", "id", "n", "v", "s"
+        *key, F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "mine", "id", "n", "v"
     )
 
     def compared(tile: pd.DataFrame) -> pd.DataFrame:
         i, j, t = int(tile["i"].iloc[0]), int(tile["j"].iloc[0]), int(tile["t"].iloc[0])
         tile = tile.sort_values("id")
-        matrix, ids, weight = np.stack(tile["v"].to_numpy()), tile["id"].to_numpy(), tile["n"].to_numpy()
-        signature, part = np.stack(tile["s"].to_numpy()), tile["mine"].to_numpy()
-        found = []
-        for start in range(0, len(ids), TILE):
-            stop = start + TILE
-            linked = matrix[start:stop] @ matrix.T >= threshold
+        matrix, ids, weight, part = _matrix(tile["v"]), tile["id"].to_numpy(), tile["n"].to_numpy(), tile["mine"].to_numpy()
+        signature = _signatures(matrix, bits, tables, seed)
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        links, label = np.zeros(len(ids)), np.arange(len(ids))
+        for start in range(0, len(ids), ROWS):
+            linked = matrix[start : start + ROWS] @ matrix[start:].T >= threshold
             if i != j:
-                linked &= part[start:stop, None] != part
+                linked &= part[start : start + ROWS, None] != part[start:]
             a, b = np.nonzero(linked)
-            a += start
             fresh = a < b
-            a, b = a[fresh], b[fresh]
+            a, b = a[fresh] + start, b[fresh] + start
             for before in range(t):  # a pair counts in the first table that holds it
                 fresh = signature[a, before] != signature[b, before]
                 a, b = a[fresh], b[fresh]
-            found.append((a, b))
-        a, b = (np.concatenate(x) for x in zip(*found))
-        links = np.bincount(a, weight[b], len(ids)) + np.bincount(b, weight[a], len(ids))
-        out = pd.DataFrame({"id": ids, "links": links.astype(np.int64), "low": ids[_local_labels(a, b, len(ids))]})
+            links += np.bincount(a, weight[b], len(ids)) + np.bincount(b, weight[a], len(ids))
+            # What was connected so far stays so: each vector is linked to its label.
+            label = _local_labels(np.r_[a, np.arange(len(ids))], np.r_[b, label], len(ids))
+        out = pd.DataFrame({"id": ids, "links": links.astype(np.int64), "low": ids[label]})
         return out[out["links"] > 0]
 
     found = (
