@@ -12,12 +12,14 @@ common:
    out nearly all texts without near copies.
 3. Two similar sets share one of their rarest shingles. Linking along these gives
    regions; similar sets are always in the same one.
-4. Regions that are too large for one task choose pivots far from each other. Documents
-   go to the cell of the nearest pivot, and by the triangle inequality also to each
-   cell that may hold a partner. Cells are regions again, joined by the same rule. A
-   region that pivots don't cut is one tight group; it is cut into tiles instead, every
-   two of which meet in a task.
-5. Inside a region, each document in turn is the pivot for those of other components.
+4. A region chooses pivots far from each other. Documents go to the cell of the nearest
+   pivot, and by the triangle inequality also to each cell that may hold a partner.
+   Cells are regions again, joined by the same rule. Spark cuts regions that are too
+   large for one task, and a task goes on with those that it gets. A large region that
+   pivots don't cut is one tight group; it is cut into tiles instead, every two of which
+   meet in a task.
+5. In a cell that needs no further cut, each document in turn is the pivot for those of
+   other components.
 
 Every step is exact. Only links that join two components are kept, so a group of
 near copies gives as many rows as it has members, not as many as it has pairs.
@@ -41,6 +43,8 @@ from edital.operators.components import connected_components
 #: Shingles in a region that one task joins, and pivots that cut a larger one.
 REGION = 1_500_000
 PIVOTS = 12
+#: Documents that are compared without further pivots.
+FEW = 12
 #: A pivot's cell holds documents up to this distance.
 CELL = 0.5
 
@@ -141,6 +145,35 @@ def _cells(distances: np.ndarray, between: np.ndarray, radius: float) -> list[li
     return [[apart[c] for c in np.flatnonzero(j)] + [-1] * bool(r) for j, r in zip(joined, rest)]
 
 
+def _far_pivots(region: _Region) -> np.ndarray:
+    """Distances of all sets to pivots, each of which is the farthest from those before it."""
+    count, at, columns = len(region.sizes), 0, []
+    while len(columns) < PIVOTS:
+        common = region.shared(at, 0, count)
+        columns.append(1 - common / (region.sizes[at] + region.sizes - common))
+        least = np.min(columns, axis=0)
+        at = int(least.argmax())
+        if least[at] <= CELL:
+            break
+    return np.stack(columns, axis=1)
+
+
+def _cell_links(ids: np.ndarray, sets: list[np.ndarray], percent: float) -> list[tuple[int, int]]:
+    """Links that connect what is connected, found cell by cell."""
+    if len(ids) <= FEW:
+        return _links(ids, sets, percent)
+    distances = _far_pivots(_Region(sets))
+    # The pivots are the sets at distance 0, one for each column.
+    cells: dict[int, list[int]] = {}
+    for k, own in enumerate(_cells(distances, distances[distances.argmin(axis=0)], 1 - percent / 100)):
+        for cell in own:
+            cells.setdefault(cell, []).append(k)
+    # Documents that stand in several cells may cost more than the cut saves.
+    if sum(len(c) ** 2 for c in cells.values()) > 0.8 * len(ids) ** 2:
+        return _links(ids, sets, percent)
+    return [link for cell in cells.values() for link in _cell_links(ids[cell], [sets[k] for k in cell], percent)]
+
+
 def _region_links(members: DataFrame, percent: float) -> DataFrame:
     """Links (a, b) from members (region, id, n, shingles), region by region."""
     spark = members.sparkSession
@@ -149,7 +182,7 @@ def _region_links(members: DataFrame, percent: float) -> DataFrame:
 
     def joined(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("id")
-        return pd.DataFrame(_links(group["id"].to_numpy(), list(group["shingles"]), percent), columns=["a", "b"])
+        return pd.DataFrame(_cell_links(group["id"].to_numpy(), list(group["shingles"]), percent), columns=["a", "b"])
 
     def measured(group: pd.DataFrame) -> pd.DataFrame:
         pivots, rows = group[group["pivot"]].sort_values("id"), group[~group["pivot"]]

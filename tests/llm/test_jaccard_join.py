@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from edital.llm import jaccard_join
@@ -52,5 +53,29 @@ def test_components_match_all_pairs(spark, monkeypatch, region, seed):
     assert out == brute(rows)
 
 
+def test_pivots_part_the_groups_of_a_region(monkeypatch):
+    rng = np.random.default_rng(3)
+    sets = []
+    for _ in range(9):
+        base = rng.choice(10**6, 100, replace=False)
+        sets += [np.unique(np.r_[base[k:], rng.choice(10**6, k)]) for k in rng.integers(0, 12, 20)]
+    ids = rng.permutation(len(sets))
+    compared, plain = [], jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", lambda i, s, p: compared.append(len(i)) or plain(i, s, p))
+
+    def groups(links):
+        label = {int(i): int(i) for i in ids}
+        for a, b in links:
+            old, new = label[a], label[b]
+            label = {i: new if c == old else c for i, c in label.items()}
+        members = {}
+        for i, c in label.items():
+            members.setdefault(c, set()).add(i)
+        return sorted(map(sorted, members.values()))
+
+    assert groups(jaccard_join._cell_links(ids, sets, 90)) == groups(plain(ids, sets, 90))
+    assert max(compared) <= 20
+
+
 def test_empty_table(spark):
     assert jaccard_components(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
