@@ -26,32 +26,37 @@ def text_id(group: Column | str, terms: Column | str) -> Column:
     return F.xxhash64(group, F.array_join(F.array_sort(terms), " "))
 
 
-def rarest_first(texts: DataFrame, percent: float) -> DataFrame:
+def rarest_first(texts: DataFrame, percent: float, alone: bool = True) -> DataFrame:
     """Texts prepared for :func:`similar_pairs`: one row per text and term to meet on.
 
     ``texts`` has the columns id (unique), group and terms (distinct, not NULL). Texts of
-    different groups are never compared; those without terms or a group drop out.
+    different groups are never compared; those without terms or a group drop out. Terms
+    become numbers, one for each term of a group, which take less room than words. A text
+    meets only itself on a term that no other text has; without ``alone`` these rows are
+    left out.
     """
     rows = texts.where(F.col("group").isNotNull()).select("id", "group", F.explode("terms").alias("term"))
-    # Written down first: Spark can't split a hot term of a side that it has just aggregated.
-    counts = rows.groupBy("group", "term").agg(F.count("*").alias("n")).checkpoint()
-    ordered = rows.join(counts, ["group", "term"]).groupBy("id", "group").agg(
-        F.array_sort(F.collect_list(F.struct("n", "term"))).alias("ranked")
+    # Written down first: Spark can't split a hot term of a side that it has just aggregated,
+    # and the numbers have to stay the same.
+    counts = rows.groupBy("group", "term").agg(F.count("*").alias("n")).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    ordered = rows.join(counts, ["group", "term"]).groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("n", "number"))).alias("ranked")
     )
     size = F.size("ranked")
     # At least this many terms of a text are in any text as similar to it.
     common = F.ceil(size * percent / 100 - 1e-9).cast("int")
     meeting = F.slice("ranked", F.lit(1), size - common + 1)
-    return ordered.select(
-        "id", "group", F.col("ranked.term").alias("terms"), F.posexplode(meeting).alias("place", "met")
-    ).select("id", "group", "terms", "place", F.col("met.term").alias("term"), F.expr(f"met.n div {TILE} + 1").cast("int").alias("tiles"))
+    met = ordered.select("id", F.col("ranked.number").alias("terms"), F.posexplode(meeting).alias("place", "met"))
+    return met.where(F.lit(alone) | (F.col("met.n") > 1)).select(
+        "id", "terms", "place", F.col("met.number").alias("term"), F.expr(f"met.n div {TILE} + 1").cast("int").alias("tiles")
+    )
 
 
 def _side(texts: DataFrame, name: str, own: str, other: str) -> DataFrame:
     """The rows of one side, each repeated for every tile that it meets the other side in."""
-    kept = [c for c in texts.columns if c not in ("group", "term", "tiles")]
+    kept = [c for c in texts.columns if c not in ("term", "tiles")]
     return texts.select(
-        "group", "term", F.pmod(F.xxhash64("id", F.lit(7)), F.col("tiles")).cast("int").alias(own),
+        "term", F.pmod(F.xxhash64("id", F.lit(7)), F.col("tiles")).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(other), *[F.col(c).alias(f"{name}_{c}") for c in kept],
     )
 
@@ -64,7 +69,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, percent: float, unless: Col
     sides is similar to itself. Pairs for which ``unless`` holds are skipped before the
     comparison.
     """
-    met = _side(left, "left", "row", "column").join(_side(right, "right", "column", "row"), ["group", "term", "row", "column"])
+    met = _side(left, "left", "row", "column").join(_side(right, "right", "column", "row"), ["term", "row", "column"])
     a, b = F.size("left_terms"), F.size("right_terms")
     # Terms before the meeting place aren't in common, so this many can be at most.
     most = F.least(a - F.col("left_place"), b - F.col("right_place"))
@@ -84,17 +89,18 @@ def similar_groups(texts: DataFrame, percent: float) -> DataFrame:
 
     Every group looks for its smallest similar neighbour outside, and groups that find one
     merge. That at least halves the groups with neighbours, so a few passes settle all.
-    A pass keeps one link per group, however many similar pairs there are.
+    A group that finds none is complete, so later passes leave its texts out. A pass keeps
+    one link per group, however many similar pairs there are.
     """
-    prepared = rarest_first(texts, percent).checkpoint()
+    searching = rarest_first(texts, percent, alone=False).withColumn("label", F.col("id")).checkpoint()
     labels = texts.select("id", F.col("id").alias("label")).checkpoint()
     while True:
-        labelled = prepared.join(labels, "id")
         links = (
-            similar_pairs(labelled, labelled, percent, F.col("left_label") == F.col("right_label"))
+            similar_pairs(searching, searching, percent, F.col("left_label") == F.col("right_label"))
             .groupBy(F.col("left_label").alias("a")).agg(F.min("right_label").alias("b")).checkpoint()
         )
         if links.isEmpty():
             return labels
-        merged = connected_components(links.select(F.col("a").alias("node")), links).withColumnRenamed("node", "label")
-        labels = labels.join(merged.checkpoint(), "label", "left").select("id", F.coalesce("component", "label").alias("label")).checkpoint()
+        merged = connected_components(links.select(F.col("a").alias("node")), links).withColumnRenamed("node", "label").checkpoint()
+        labels = labels.join(merged, "label", "left").select("id", F.coalesce("component", "label").alias("label")).checkpoint()
+        searching = searching.join(merged, "label").drop("label").withColumnRenamed("component", "label").checkpoint()

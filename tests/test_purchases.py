@@ -127,3 +127,12 @@ def test_recurring_purchases(spark):
     assert {tuple(r) for r in found.collect()} == {
         ("A", 3, date(2025, 2, 1), 15.5, date(2025, 2, 17)), ("A", 4, date(2025, 1, 18), 2.0, date(2025, 1, 20))
     }
+
+
+def test_later_passes_search_only_texts_with_neighbours(spark, monkeypatch):
+    searched, pairs = [], similar_texts.similar_pairs
+    monkeypatch.setattr(similar_texts, "similar_pairs", lambda left, *rest: searched.append({r["id"] for r in left.collect()}) or pairs(left, *rest))
+    rows = [(1, "a", ["x", "y"]), (2, "a", ["y", "x"]), *[(k, "a", [f"t{k}", "z"]) for k in range(3, 30)]]
+    texts = spark.createDataFrame(rows, "id long, group string, terms array<string>")
+    assert {r["id"] for r in similar_groups(texts, 80).where("label <> id").collect()} == {2}
+    assert len(searched) == 2 and searched[1] == {1, 2}
