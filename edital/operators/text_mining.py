@@ -80,12 +80,14 @@ def near_duplicate_objects(
     notices = staged.where(F.col("orgao_cnpj").isNotNull() & F.col(TEXT).isNotNull()).select(
         "orgao_cnpj", "licitacao_id", F.array_sort(terms(TEXT, min_length)).alias("terms")
     ).where(F.size("terms") > 0).withColumn("id", text_id("orgao_cnpj", "terms")).checkpoint()
-    texts = notices.select("id", F.col("orgao_cnpj").alias("group"), "terms").dropDuplicates(["id"])
+    texts = notices.select("id", F.col("orgao_cnpj").alias("group"), "terms").dropDuplicates(["id"]).checkpoint()
     groups = similar_groups(texts, round(100 * threshold, 6))
-    members = notices.join(groups, "id")
+    members = notices.drop("terms").join(groups, "id")
     sizes = members.groupBy("label").agg(F.count_distinct("licitacao_id").alias("cluster_size")).where("cluster_size >= 2").checkpoint()
+    # Compared once per text; a cluster's first text equals itself.
     heads = texts.select(F.col("id").alias("label"), F.col("terms").alias("first"))
     similarity = F.size(F.array_intersect("terms", "first")) / F.size(F.array_union("terms", "first"))
-    return members.join(sizes, "label").join(heads, "label").select(
-        "orgao_cnpj", "licitacao_id", F.col("label").alias("cluster_id"), "cluster_size", F.round(similarity, 4).alias("similarity")
+    others = groups.where("id <> label").join(texts, "id").join(heads, "label").select("id", F.round(similarity, 4).alias("similarity"))
+    return members.join(sizes, "label").join(others, "id", "left").select(
+        "orgao_cnpj", "licitacao_id", F.col("label").alias("cluster_id"), "cluster_size", F.coalesce("similarity", F.lit(1.0)).alias("similarity")
     ).distinct()
