@@ -2,7 +2,7 @@
 
 Terms are hashed to a fixed number of columns and weighted by TF-IDF, counted over all
 documents. A randomised SVD, whose products with the passage matrix Spark computes, gives
-each term a latent vector; it is fitted on a bounded sample of documents. A space of low
+each term a latent vector; it is fitted on all documents, too. A space of low
 rank says what a passage is about but mixes up rare terms, so a random direction of its
 own stands for the rest of each term. Passages of the
 length of an item slide over every document, and those whose latent vector is near the
@@ -31,8 +31,8 @@ TERMS, RANK, STEP = 1 << 14, 16, 4
 #: related words add up while their own directions don't, so in a passage the share is
 #: larger by the number of its words: about a tenth.
 OWN, LATENT = 96, 0.0025
-#: Documents that the SVD is fitted on, and items compared in one pass over the corpus.
-SAMPLE, ITEMS = 3000, 4000
+#: Items compared in one pass over the corpus.
+ITEMS = 4000
 #: Words in a passage of the matrix that the SVD is made of.
 PASSAGE = 32
 _SPACE = np.zeros(256, bool)
@@ -67,9 +67,12 @@ def _summed(rows: DataFrame, name: str) -> np.ndarray:
 
     def total(group: pd.DataFrame) -> pd.DataFrame:
         value = sum(np.frombuffer(b, np.float32).astype(float) for b in group[name])
-        return pd.DataFrame({"block": group["block"].iloc[:1], name: [value.astype(np.float32).tobytes()]})
+        return group.iloc[:1].assign(**{name: [value.astype(np.float32).tobytes()]})
 
-    found = {r["block"]: np.frombuffer(bytes(r[name]), np.float32) for r in rows.groupBy("block").applyInPandas(total, rows.schema).collect()}
+    # First in 64 shares, so that no group holds an array of every task.
+    shares = rows.withColumn("share", F.spark_partition_id() % 64)
+    shares = shares.groupBy("block", "share").applyInPandas(total, shares.schema).drop("share")
+    found = {r["block"]: np.frombuffer(bytes(r[name]), np.float32) for r in shares.groupBy("block").applyInPandas(total, rows.schema).collect()}
     return np.concatenate([found[k] for k in sorted(found)]) if found else np.empty(0, np.float32)
 
 
@@ -78,44 +81,81 @@ def _blocks(values: np.ndarray, name: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(range(8), pa.int32()), pa.array(parts, pa.binary())], ["block", name])
 
 
-def _term_weights(texts: DataFrame, count: int) -> np.ndarray:
+def _columns(texts: DataFrame) -> DataFrame:
+    """The columns of each text's words in two bytes each, written down for the passes over them."""
+
+    def coded(batches: Batches) -> Batches:
+        for batch in small_batches(batches):
+            ids, sizes = term_ids(batch["text"].to_pylist())
+            data, ends = ids.astype(np.uint16).tobytes(), 2 * np.cumsum(sizes)
+            parts = [data[end - 2 * size : end] for end, size in zip(ends.tolist(), sizes.tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["columns"])
+
+    return texts.select("text").mapInArrow(coded, "columns binary").checkpoint()
+
+
+def _read_columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Columns of all words, and the number of words of each text."""
+    parts = batch["columns"].to_pylist()
+    return np.frombuffer(b"".join(parts), np.uint16), np.array([len(p) // 2 for p in parts], np.int64)
+
+
+def _term_weights(columns: DataFrame, count: int) -> np.ndarray:
     """Inverse document frequency of each column over all texts."""
 
     def counted(batches: Batches) -> Batches:
         total = np.zeros(TERMS)
         for batch in small_batches(batches):
-            ids, sizes = term_ids(batch["text"].to_pylist())
-            pairs = np.unique(np.repeat(np.arange(len(sizes)), sizes) * TERMS + ids)
-            total += np.bincount(pairs % TERMS, minlength=TERMS)
+            ids, sizes = _read_columns(batch)
+            pairs = np.sort(np.repeat(np.arange(len(sizes), dtype=np.uint32) * np.uint32(TERMS), sizes) + ids)
+            total += np.bincount(pairs[np.r_[True, pairs[1:] != pairs[:-1]][: len(pairs)]] % TERMS, minlength=TERMS)
         yield _blocks(total, "df")
 
-    df = _summed(texts.select("text").mapInArrow(counted, "block int, df binary"), "df")
+    df = _summed(columns.mapInArrow(counted, "block int, df binary"), "df")
     return np.log((count + 1) / ((df if len(df) else np.zeros(TERMS)) + 1)) + 0.01
 
 
-def _term_vectors(sample: DataFrame, weights: np.ndarray, passes: int = 3) -> np.ndarray:
+def _rows_at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]``; each row is copied as one item, which is faster."""
+    whole = table.view(f"V{table.itemsize * table.shape[1]}").ravel()
+    return whole[places].view(table.dtype).reshape(-1, table.shape[1])
+
+
+def _add_products(total: np.ndarray, ids: np.ndarray, sizes: np.ndarray, weighted: np.ndarray) -> None:
+    """Add, for each word, the sum of the weighted rows of its passage to its column of ``total``.
+
+    The last row of ``weighted`` is zero and fills up passages.
+    """
+    passages = -(-sizes // PASSAGE)
+    padded = np.full(int(passages.sum()) * PASSAGE, TERMS, np.uint16)
+    padded[np.arange(len(ids)) + np.repeat((np.cumsum(passages) - passages) * PASSAGE - np.cumsum(sizes) + sizes, sizes)] = ids
+    rows = _rows_at(weighted, padded[::PASSAGE])
+    for k in range(1, PASSAGE):
+        rows += _rows_at(weighted, padded[k::PASSAGE])
+    order = np.argsort(padded, kind="stable")[: len(ids)]
+    ordered, passage = padded[order], order // PASSAGE
+    firsts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+    for k, part in enumerate(np.ascontiguousarray(rows.T)):
+        total[k, ordered[firsts]] += np.add.reduceat(part[passage], firsts)
+
+
+def _term_vectors(columns: DataFrame, weights: np.ndarray, passes: int = 3) -> np.ndarray:
     """Leading right singular vectors of the weighted passage matrix, by randomised subspace steps, beside each term's own direction."""
     basis = np.linalg.qr(np.random.default_rng(1).standard_normal((TERMS, RANK)))[0].astype(np.float32)
     for _ in range(passes):
+        weighted = np.vstack([basis * weights[:, None], np.zeros((1, RANK))]).astype(np.float32)
 
-        def product(batches: Batches, basis: np.ndarray = basis) -> Batches:
-            total = np.zeros((TERMS, RANK), np.float32)
-            for batch in small_batches(batches, 200):
-                ids, sizes = term_ids(batch["text"].to_pylist())
-                if not len(ids):
-                    continue
-                place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                starts = np.flatnonzero(place % PASSAGE == 0)
-                rows = np.add.reduceat(basis[ids] * weights[ids, None], starts)
-                spread = np.repeat(rows, np.diff(np.r_[starts, len(ids)]), axis=0) * weights[ids, None]
-                order = np.argsort(ids, kind="stable")
-                firsts = np.flatnonzero(np.diff(ids[order], prepend=-1))
-                total[ids[order][firsts]] += np.add.reduceat(spread[order], firsts)
-            yield _blocks(total, "product")
-
-        found = _summed(sample.select("text").mapInArrow(product, "block int, product binary"), "product")
+        def product(batches: Batches, weighted: np.ndarray = weighted) -> Batches:
+            total = np.zeros((RANK, TERMS))
+            for batch in small_batches(batches):
+                ids, sizes = _read_columns(batch)
+                if len(ids):
+                    _add_products(total, ids, sizes, weighted)
+            yield _blocks(total.T * weights[:, None], "product")
+
+        found = _summed(columns.mapInArrow(product, "block int, product binary"), "product")
         if len(found):
-            # The small random part keeps columns that the sample lacks apart from each other.
+            # The small random part keeps columns that no text has apart from each other.
             noise = np.random.default_rng(2).standard_normal((TERMS, RANK)) * np.abs(found).mean()
             basis = np.linalg.qr(found.reshape(TERMS, RANK).astype(float) + noise)[0].astype(np.float32)
     own = np.random.default_rng(3).standard_normal((TERMS, OWN))
@@ -214,10 +254,9 @@ def find_leaks(
     binary = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     texts = documents.select(F.col(id_col).alias("id"), binary)
     items = benchmark.select(F.col(item_col).alias("id"), binary).distinct()
-    weights = _term_weights(texts, texts.count()).astype(np.float32)
-    chosen = documents.select(id_col).orderBy(F.xxhash64(id_col)).limit(SAMPLE).select(F.col(id_col).alias("id")).distinct()
-    sample = texts.join(F.broadcast(chosen), "id").checkpoint()  # at most SAMPLE ids are broadcast
-    vectors = _term_vectors(sample, weights) * np.sqrt(weights)[:, None]  # so that a cosine weighs terms by idf
+    columns = _columns(texts)
+    weights = _term_weights(columns, columns.count()).astype(np.float32)
+    vectors = _term_vectors(columns, weights) * np.sqrt(weights)[:, None]  # so that a cosine weighs terms by idf
     vectors = np.vstack([vectors, np.zeros((1, RANK + OWN))]).astype(np.float32)  # the last row is padding
 
     parts = max(1, -(-items.count() // ITEMS))
@@ -240,9 +279,9 @@ def find_leaks(
                 starts = np.cumsum(steps) - steps
                 padded = np.full(int(steps.sum()) * STEP, TERMS)
                 padded[np.arange(len(ids)) + np.repeat(starts * STEP - np.cumsum(sizes) + sizes, sizes)] = ids
-                sums = vectors[padded[::STEP]]
+                sums = _rows_at(vectors, padded[::STEP])
                 for k in range(1, STEP):
-                    sums += vectors[padded[k::STEP]]
+                    sums += _rows_at(vectors, padded[k::STEP])
                 best: dict[tuple[int, int], tuple] = {}
                 split = [_plain(text.lower().split()) for text in texts]
                 signed: dict[int, list[tuple[int, int]]] = {}
