@@ -138,6 +138,15 @@ def conform(df: DataFrame, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     )
 
 
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is not in ``ids``.
+
+    Both sides are shuffled and merged. A broadcast would send the stored ids through the
+    driver in every load.
+    """
+    return rows.join(ids.distinct().hint("merge"), on="id", how="left_anti")
+
+
 @dataclass
 class LoadReport:
     """What a load did: rows it wrote and rows stored afterwards."""
@@ -269,7 +278,7 @@ class NoticeStore:
         if low is None:
             return LoadReport(0, self.count())
         stored_ids = self.read().select("id").where(F.col("id").between(low, high))
-        new_rows = rows.join(stored_ids.distinct(), on="id", how="left_anti")
+        new_rows = without_ids(rows, stored_ids)
         batch = uuid.uuid4().hex
         current = self.current()
         pending = f"{current}/_pending-{batch}"

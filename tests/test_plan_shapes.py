@@ -1,6 +1,7 @@
 from edital.operators import marts, reports
 from edital.operators.models import enrich_notices, stage_notices
 from edital.sources.notices import read_stored
+from edital.sources.store import without_ids
 
 
 def _plan(df):
@@ -43,3 +44,10 @@ def test_distinct_counts_copy_sums_and_not_notices(spark, small):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         below = plan[plan.index("Expand") :]
         assert "Aggregate" in below
+
+
+def test_stored_ids_are_not_sent_through_the_driver(spark, small):
+    stored = read_stored(spark, small + "/notice_raw.parquet")
+    new = without_ids(stored, stored.select("id").where("id % 2 = 0"))
+    assert {r["id"] % 2 for r in new.select("id").collect()} == {1}
+    assert "SortMergeJoin" in _plan(new) and "Broadcast" not in _plan(new)
