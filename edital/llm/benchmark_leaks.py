@@ -33,33 +33,65 @@ TERMS, RANK, STEP = 1 << 14, 16, 4
 OWN, LATENT = 96, 0.0025
 #: Items compared in one pass over the corpus.
 ITEMS = 4000
+#: Items and starts of passages compared at once.
+BLOCK, STARTS = 256, 8192
 #: Words in a passage of the matrix that the SVD is made of.
 PASSAGE = 32
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _PUNCTUATION = b".,;:!?\"'()[]"
+_MARK = np.isin(np.arange(256), list(_PUNCTUATION))
+#: Bits of a hash that are no part of a term's column.
+_COLUMN = np.uint64(64 - 14)
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def term_ids(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Columns of all words, A-Z in lower case, and the number of words of each text.
-
-    A word's column follows from its length and its first and last eight bytes.
-    """
+def _word_bounds(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts in one, A-Z in lower case, where its words start and end, and the number of words of each text."""
     joined = b"\n".join([*texts, b"        "]).lower()
     space = _SPACE[np.frombuffer(joined, np.uint8)]
     starts = np.flatnonzero(~space & np.r_[True, space[:-1]])
     ends = np.flatnonzero(~space & np.r_[space[1:], True]) + 1
+    limits = np.cumsum([len(t) + 1 for t in texts])
+    return joined, starts, ends, np.diff(np.r_[0, np.searchsorted(starts, limits)])
+
+
+def _word_hashes(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word, which follows from its length and its first and last eight bytes."""
     size = (ends - starts).astype(np.uint64)
     eight = np.ndarray((len(joined) - 7,), "<u8", joined, strides=(1,))
     short = np.minimum(size, 8)
     cut = np.uint64(8) * (np.uint64(8) - short)
     first = eight[starts] << cut
     last = eight[ends - short.astype(np.int64)] << cut
-    ids = mix(first * np.uint64(0x9E3779B97F4A7C15) + mix(last + size)) >> np.uint64(64 - 14)
-    limits = np.cumsum([len(t) + 1 for t in texts])
-    return ids.astype(np.int64), np.diff(np.r_[0, np.searchsorted(starts, limits)])
+    return mix(first * np.uint64(0x9E3779B97F4A7C15) + mix(last + size))
+
+
+def term_ids(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Columns of all words, A-Z in lower case, and the number of words of each text."""
+    joined, starts, ends, sizes = _word_bounds(texts)
+    return (_word_hashes(joined, starts, ends) >> _COLUMN).astype(np.int64), sizes
+
+
+def _both_ids(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``term_ids`` returns, and between the two the hashes of the words without punctuation around them."""
+    joined, starts, ends, sizes = _word_bounds(texts)
+    hashes = _word_hashes(joined, starts, ends)
+    codes = np.frombuffer(joined, np.uint8)
+    marked = np.flatnonzero(_MARK[codes[starts]] | _MARK[codes[ends - 1]])
+    inner = np.flatnonzero(~(_MARK | _SPACE)[codes])
+    low, high = np.searchsorted(inner, starts[marked]), np.searchsorted(inner, ends[marked])
+    some = low < high  # words of punctuation alone stay
+    plain = hashes.copy()
+    plain[marked[some]] = _word_hashes(joined, inner[low[some]], inner[high[some] - 1] + 1)
+    return (hashes >> _COLUMN).astype(np.int64), plain, sizes
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each range its number, and the places in it, one after another."""
+    ends = np.cumsum(sizes)
+    return np.repeat(np.arange(len(sizes)), sizes), np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)
 
 
 def _summed(rows: DataFrame, name: str) -> np.ndarray:
@@ -127,16 +159,13 @@ def _add_products(total: np.ndarray, ids: np.ndarray, sizes: np.ndarray, weighte
     The last row of ``weighted`` is zero and fills up passages.
     """
     passages = -(-sizes // PASSAGE)
-    padded = np.full(int(passages.sum()) * PASSAGE, TERMS, np.uint16)
-    padded[np.arange(len(ids)) + np.repeat((np.cumsum(passages) - passages) * PASSAGE - np.cumsum(sizes) + sizes, sizes)] = ids
+    padded = np.full(int(passages.sum()) * PASSAGE, TERMS)
+    padded[_ranges((np.cumsum(passages) - passages) * PASSAGE, sizes)[1]] = ids
     rows = _rows_at(weighted, padded[::PASSAGE])
     for k in range(1, PASSAGE):
         rows += _rows_at(weighted, padded[k::PASSAGE])
-    order = np.argsort(padded, kind="stable")[: len(ids)]
-    ordered, passage = padded[order], order // PASSAGE
-    firsts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-    for k, part in enumerate(np.ascontiguousarray(rows.T)):
-        total[k, ordered[firsts]] += np.add.reduceat(part[passage], firsts)
+    for k, part in enumerate(np.ascontiguousarray(rows.T, float)):
+        total[k] += np.bincount(padded, np.repeat(part, PASSAGE), TERMS + 1)[:-1]
 
 
 def _term_vectors(columns: DataFrame, weights: np.ndarray, passes: int = 3) -> np.ndarray:
@@ -183,15 +212,13 @@ def _plain(words: list[bytes]) -> list[bytes]:
 
 
 class _Items:
-    """Benchmark items as latent vectors, with what the final checks need."""
+    """Benchmark items as latent vectors, shorter ones first, with what the final checks need."""
 
     def __init__(self, rows: list, weights: np.ndarray, vectors: np.ndarray, answer: int, copied: float, reworded: float):
-        self.ids, self.words, self.answers, latent = [], [], [], []
-        #: Items by their rarer words. What the final checks accept holds at least two of an item's.
-        self.signs: dict[bytes, list[int]] = {}
-        for row in rows:
+        self.ids, self.words, self.answers, latent, hashes, signs = [], [], [], [], [], []
+        for row in sorted(rows, key=lambda row: len(bytes(row["text"]).split())):
             text = bytes(row["text"])
-            ids, _ = term_ids([text])
+            ids, plain, _ = _both_ids([text])
             if not len(ids):
                 continue
             words = _plain(text.lower().split())
@@ -199,37 +226,148 @@ class _Items:
             answers = {words[k] for k in rarest[:answer]}
             # So many words can be missing; of two more, two are there. Half of three answers are two as well.
             least = copied if len(answers) > 2 else min(copied, reworded)
-            signs = {words[k] for k in rarest[: int((1 - least) * len(words) + 1e-9) + 2]} | answers
-            for word in signs:
-                self.signs.setdefault(word, []).append(len(self.ids))
+            signs.append(np.unique(plain[rarest[: max(answer, int((1 - least) * len(words) + 1e-9) + 2)]]))
+            hashes.append(plain)
             self.ids.append(row["id"])
             self.words.append(words)
             self.answers.append(answers)
             latent.append(vectors[ids].sum(axis=0))
         self.latent = np.array(latent, np.float32).reshape(-1, vectors.shape[1])
         self.latent /= np.linalg.norm(self.latent, axis=1, keepdims=True) + 1e-9
+        self.sizes = np.array([len(w) for w in self.words], int)
+        self.firsts = np.cumsum(self.sizes) - self.sizes
         self.spans = np.array([max(2, round(len(w) / STEP + 0.5)) for w in self.words], int)
         self.least = min(copied, reworded)
-
-    def signed(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
-        """(step, item) of the passages of a document that hold two signs of an item and enough of its words."""
-        places: dict[int, list[int]] = {}
-        for at, word in [(k, w) for k, w in enumerate(words) if w in self.signs]:
-            for item in self.signs[word]:
-                places.setdefault(item, []).append(at)
-        last = -(-len(words) // STEP) - 1
-        for item, found in places.items():
-            own, width, done = self.words[item], (int(self.spans[item]) + 4) * STEP, 0
-            for a, b in zip(found, found[1:] if len(own) > 1 else found):
-                if b - a >= width:
-                    continue
-                there = set(words[max(0, b - width + 1) : a + width])
-                if sum(w in there for w in own) < self.least * len(own):
-                    continue
-                # A passage begins two steps early.
-                low, high = max(done, -(-(b - width + 1) // STEP) + 2), min(last, a // STEP + 2)
-                yield from ((step, item) for step in range(low, high + 1))
-                done = max(done, high + 1)
+        self.columns = (np.concatenate([*hashes, np.empty(0, np.uint64)]) >> _COLUMN).astype(np.int64)
+        #: Items by their rarer words. What the final checks accept holds at least two of an item's.
+        found = np.concatenate([*signs, np.empty(0, np.uint64)])
+        order = np.argsort(found, kind="stable")
+        self.signs, self.signed_items = found[order], np.repeat(np.arange(len(signs)), [len(s) for s in signs])[order]
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.signs >> np.uint64(44)] = True
+
+    def held(self, words: np.ndarray, low: np.ndarray, high: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Whether enough of an item's words are among ``words[low:high]``, for each of many such ranges."""
+        enough = np.zeros(len(items), bool)
+        for k in range(0, len(items), 256):
+            part, item = slice(k, k + 256), items[k : k + 256]
+            there = np.zeros((len(item), TERMS), bool)
+            row, place = _ranges(low[part], (high - low)[part])
+            there[row, (words[place] >> _COLUMN).astype(np.int64)] = True
+            row, place = _ranges(self.firsts[item], self.sizes[item])
+            enough[part] = np.bincount(row, there[row, self.columns[place]], len(item)) >= self.least * self.sizes[item]
+        return enough
+
+    def signed(self, words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Document, step and item of the passages that hold two signs of an item and enough of its words."""
+        at = np.flatnonzero(self.maybe[words >> np.uint64(44)])
+        low = np.searchsorted(self.signs, words[at])
+        sign, place = _ranges(low, np.searchsorted(self.signs, words[at], "right") - low)
+        at, item = at[sign], self.signed_items[place]
+        order = np.lexsort((at, item))
+        at, item = at[order], item[order]
+        ends = np.cumsum(sizes)
+        doc = np.searchsorted(ends, at, "right")
+        width = (self.spans[item] + 4) * STEP
+        two = np.flatnonzero((item[1:] == item[:-1]) & (doc[1:] == doc[:-1]) & (at[1:] - at[:-1] < width[:-1]))
+        one = np.flatnonzero(self.sizes[item] == 1)
+        a, b, which = np.r_[at[two], at[one]], np.r_[at[two + 1], at[one]], np.r_[two, one]
+        doc, item, width = doc[which], item[which], width[which]
+        begin = ends[doc] - sizes[doc]
+
+        enough = self.held(words, np.maximum(begin, b - width + 1), np.minimum(ends[doc], a + width), item)
+        a, b, doc, item, width, begin = (x[enough] for x in (a, b, doc, item, width, begin))
+        # A passage begins two steps early.
+        low = np.maximum(0, -(-(b - begin - width + 1) // STEP) + 2)
+        high = np.minimum(-(-sizes[doc] // STEP) - 1, (a - begin) // STEP + 2)
+        pair, step = _ranges(low, np.maximum(0, high - low + 1))
+        return doc[pair], step, item[pair]
+
+
+def _sum_lengths(rows: np.ndarray, widths: list[int]) -> dict[int, np.ndarray]:
+    """Length of the sum of every so many consecutive rows, by width and start."""
+    own = squares = np.einsum("ij,ij->i", rows, rows)
+    products, found = np.zeros_like(own), {}
+    for width in range(1, max(widths) + 1):
+        if width > 1:
+            # One more row in front, with its products with those behind it.
+            left = len(rows) - width + 1
+            products = products[:left] + np.einsum("ij,ij->i", rows[:left], rows[width - 1 :])
+            squares = squares[1:] + own[:left] + 2 * products
+        if width in widths:
+            found[width] = np.sqrt(np.maximum(squares, 0)) + np.float32(1e-9)
+    return found
+
+
+def _near_passages(steps: np.ndarray, known: _Items, cosine: float, more: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, item and cosine of all passages near an item, and of those in ``more``, given by start and item.
+
+    The last steps, as many as the longest item has, are empty, so no passage starts there.
+    """
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    widest = int(known.spans[-1])
+    for begin in range(0, len(steps) - widest, STARTS):
+        rows = steps[begin : begin + STARTS + widest]
+        count = len(rows) - widest
+        lengths = _sum_lengths(rows, np.unique(known.spans).tolist())
+        for low in range(0, len(known.ids), BLOCK):
+            # Products with single steps, then with 2, 4, ... of them; a passage is put together from these.
+            sums, spans = [known.latent[low : low + BLOCK] @ rows.T], known.spans[low : low + BLOCK]
+            while 2 ** len(sums) <= spans[-1]:
+                size = 2 ** (len(sums) - 1)
+                sums.append(sums[-1][:, :-size] + sums[-1][:, size:])
+            for span in np.unique(spans).tolist():
+                first, last = np.searchsorted(spans, [span, span + 1])
+                near, done, norms = np.float32(0), 0, lengths[span][:count]
+                for k in range(len(sums)):
+                    if span >> k & 1:
+                        part = sums[k][first:last, done : done + count]
+                        near, done = near + part if done else part, done + 2**k
+                hits = np.flatnonzero(near >= np.float32(cosine) * norms)
+                at, items = more[0] - begin, more[1] - low - first
+                here = (at >= 0) & (at < count) & (items >= 0) & (items < last - first)
+                items, at = np.divmod(np.union1d(hits, items[here] * count + at[here]), count)
+                found.append((at + begin, items + low + first, near[items, at] / norms[at]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _search(batches: Batches, known: _Items, vectors: np.ndarray, cosine: float, copied: float, reworded: float) -> Batches:
+    """(id, item, start, cosine, common) of the best passage for each document and item found in it.
+
+    Only documents with a passage that holds enough of an item's words are split into words.
+    """
+    widest = int(known.spans.max())
+    for batch in small_batches(batches, 50):
+        texts = batch["text"].to_pylist()
+        ids, plain, sizes = _both_ids(texts)
+        # Documents start at a multiple of STEP words, with empty steps after each.
+        steps = -(-sizes // STEP) + widest
+        starts = np.cumsum(steps) - steps
+        padded = np.full(int(steps.sum()) * STEP, TERMS)
+        padded[_ranges(starts * STEP, sizes)[1]] = ids
+        sums = _rows_at(vectors, padded[::STEP])
+        for k in range(1, STEP):
+            sums += _rows_at(vectors, padded[k::STEP])
+        docs, places, items = known.signed(plain, sizes)
+        at, items, near = _near_passages(sums, known, cosine, (starts[docs] + places, items))
+        docs = np.searchsorted(starts, at, "right") - 1
+        first = np.maximum(0, (at - starts[docs] - 2) * STEP)
+        last = np.minimum(sizes[docs], first + (known.spans[items] + 4) * STEP)
+        begins = np.cumsum(sizes) - sizes
+        # A common subsequence can't be longer than the number of common words.
+        held = np.flatnonzero((first < last) & known.held(plain, begins[docs] + first, begins[docs] + np.maximum(first, last), items))
+        split = {doc: _plain(texts[doc].lower().split()) for doc in np.unique(docs[held]).tolist()}
+        best: dict[tuple[int, int], tuple] = {}
+        for doc, item, start, end, cos in zip(*(x[held].tolist() for x in (docs, items, first, last, near))):
+            passage, words = split[doc][start:end], known.words[item]
+            common = common_length(words, passage) / len(words)
+            answered = 2 * len(known.answers[item].intersection(passage)) >= len(known.answers[item])
+            if common >= copied or common >= reworded and answered:
+                row = (common, cos, -start)
+                best[doc, item] = max(best.get((doc, item), row), row)
+        if best:
+            out = [(batch["id"][d].as_py(), known.ids[i], -s, c, m) for (d, i), (m, c, s) in best.items()]
+            yield pa.RecordBatch.from_pylist([dict(zip(("id", "item", "start", "cosine", "common"), r)) for r in out])
 
 
 def find_leaks(
@@ -269,52 +407,8 @@ def find_leaks(
         if not known.ids:
             continue
 
-        def searched(batches: Batches, known: _Items = known) -> Iterator[pa.RecordBatch]:
-            widest = int(known.spans.max())
-            for batch in small_batches(batches, 50):
-                texts = batch["text"].to_pylist()
-                ids, sizes = term_ids(texts)
-                # Documents start at a multiple of STEP words, with empty steps after each.
-                steps = -(-sizes // STEP) + widest
-                starts = np.cumsum(steps) - steps
-                padded = np.full(int(steps.sum()) * STEP, TERMS)
-                padded[np.arange(len(ids)) + np.repeat(starts * STEP - np.cumsum(sizes) + sizes, sizes)] = ids
-                sums = _rows_at(vectors, padded[::STEP])
-                for k in range(1, STEP):
-                    sums += _rows_at(vectors, padded[k::STEP])
-                best: dict[tuple[int, int], tuple] = {}
-                split = [_plain(text.lower().split()) for text in texts]
-                signed: dict[int, list[tuple[int, int]]] = {}
-                for doc, words in enumerate(split):
-                    for step, item in known.signed(words):
-                        signed.setdefault(int(known.spans[item]), []).append((int(starts[doc]) + step, item))
-                passages, wide = sums.copy(), 1
-                for span in np.unique(known.spans).tolist():
-                    own = np.flatnonzero(known.spans == span)
-                    # Longer passages are the shorter ones and the steps that follow them.
-                    passages = passages[: len(sums) - span + 1]
-                    for k in range(wide, span):
-                        passages += sums[k : k + len(passages)]
-                    wide = span
-                    norms = np.sqrt(np.einsum("ij,ij->i", passages, passages)) + np.float32(1e-9)
-                    near = passages @ known.latent[own].T
-                    hits = np.flatnonzero(near >= np.float32(cosine) * norms[:, None])
-                    more = np.array([at * len(own) + np.searchsorted(own, item) for at, item in signed.get(span, [])], np.int64)
-                    for at, k in zip(*(x.tolist() for x in np.divmod(np.union1d(hits, more), len(own)))):
-                        doc, item = int(np.searchsorted(starts, at, "right")) - 1, int(own[k])
-                        first = max(0, int(at - starts[doc]) * STEP - 2 * STEP)
-                        passage, words = split[doc][first : first + (span + 4) * STEP], known.words[item]
-                        there = set(passage)
-                        if sum(w in there for w in words) < min(copied, reworded) * len(words):
-                            continue  # a subsequence can't be longer than that
-                        common = common_length(words, passage) / len(words)
-                        answered = 2 * len(known.answers[item] & there) >= len(known.answers[item])
-                        if common >= copied or common >= reworded and answered:
-                            row = (common, float(near[at, k] / norms[at]), -first)
-                            best[doc, item] = max(best.get((doc, item), row), row)
-                if best:
-                    out = [(batch["id"][d].as_py(), known.ids[i], -s, c, m) for (d, i), (m, c, s) in best.items()]
-                    yield pa.RecordBatch.from_pylist([dict(zip(("id", "item", "start", "cosine", "common"), r)) for r in out])
+        def searched(batches: Batches, known: _Items = known) -> Batches:
+            return _search(batches, known, vectors, cosine, copied, reworded)
 
         found = found.unionByName(texts.mapInArrow(searched, schema))
     return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "start", "cosine", "common")
